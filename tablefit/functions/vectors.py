@@ -18,12 +18,14 @@ def dense_from_pairs(size: Column | str | int, indices: Column | str, values: Co
     size_c = F.lit(size) if isinstance(size, int) else _col(size)
     idx = _col(indices)
     vals = _col(values)
-    return F.transform(
-        F.sequence(F.lit(0), size_c - 1),
-        lambda i: F.coalesce(
-            F.element_at(vals, F.array_position(idx, i).cast("int")), F.lit(0.0)
-        ).cast("double"),
-    )
+    def slot(i: Column) -> Column:
+        pos = F.array_position(idx, i).cast("int")
+        return F.when(pos > 0, F.element_at(vals, pos)).otherwise(F.lit(0.0)).cast("double")
+
+    # sequence(0, -1) counts down, so a zero width is handled on its own.
+    return F.when(
+        size_c > 0, F.transform(F.sequence(F.lit(0), size_c - 1), slot)
+    ).otherwise(F.array().cast("array<double>"))
 
 
 def format_number(x: Column | str) -> Column:

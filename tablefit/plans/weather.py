@@ -22,10 +22,10 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, Str
 from tablefit import storage
 from tablefit.functions.split import holdout_flag, split_part
 from tablefit.functions.text import yes_no
-from tablefit.operators import learners, metrics
+from tablefit.operators import learners, metrics, profile
 from tablefit.operators.clean import complete, drop_null_rows, one_per_key
 from tablefit.operators.dedup import latest_per_key
-from tablefit.operators.features import assembler, fit_label_index, label_decoder
+from tablefit.operators.features import assembler, fit_label_index, label_decoder, one_hot
 from tablefit.operators.models import (
     find_stage,
     forest_nodes,
@@ -67,7 +67,9 @@ DATE_FORMATS = ["M/d/yyyy", "yyyy-MM-dd"]
 
 
 def weather(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, TABLE)
+    """The observations, with the zone-less arrival time read as a timestamp."""
+    raw = read_table(spark, tables, TABLE)
+    return raw.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -573,3 +575,66 @@ def weather_latest_observations(spark: SparkSession, tables: str) -> DataFrame:
     quarantine = storage.job_path(spark, "quarantine", "weather_dates", tables)
     return upsert_latest_observations(weather(spark, tables), table_path, quarantine)
 
+
+
+# ---------------------------------------------------------------- profiles and feature views
+
+
+def weather_missing_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Nulls, NaNs and 'NA' texts per column over distinct observations."""
+    return profile.missing_value_profile(one_per_key(weather(spark, tables), "obs_id"))
+
+
+def leak_scan(raw: DataFrame) -> DataFrame:
+    """Single features that decide next-day rain almost alone, over all cleaned rows."""
+    rows = training_rows(raw).withColumn("is_yes", F.when(F.col("rain") == "Yes", 1).otherwise(0))
+    return profile.label_leak_scan(rows, FEATURES, "is_yes")
+
+
+def weather_leak_scan(spark: SparkSession, tables: str) -> DataFrame:
+    return leak_scan(weather(spark, tables))
+
+
+def weather_bin_edges(spark: SparkSession, tables: str, bins: int = 32) -> DataFrame:
+    """Approximate-quantile split candidates of the 17 features over all cleaned rows."""
+    return profile.bin_edges(training_rows(weather(spark, tables)), FEATURES, bins)
+
+
+def weather_rainfall_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Median and 90th-percentile rainfall per location."""
+    rows = one_per_key(weather(spark, tables).select("obs_id", "location", "rainfall"), "obs_id")
+    return profile.quantiles_by_group(rows, "location", "rainfall", [0.5, 0.9], ["p50", "p90"])
+
+
+def weather_column_preview(spark: SparkSession, tables: str) -> DataFrame:
+    return profile.column_preview(weather(spark, tables), "obs_id")
+
+
+def wind_gust_one_hot(raw: DataFrame) -> DataFrame:
+    """Wind gust direction as indicators, by falling frequency, last category dropped."""
+    rows = one_per_key(raw.select("obs_id", "wind_gust_dir"), "obs_id")
+    return one_hot(rows, "wind_gust_dir").select("obs_id", "category_index", "indicators")
+
+
+def weather_one_hot(spark: SparkSession, tables: str) -> DataFrame:
+    return wind_gust_one_hot(weather(spark, tables))
+
+
+def assemble_measurements(raw: DataFrame) -> DataFrame:
+    """The 17 measurements as one vector per observation; rows with a null are left
+    out and NaN is kept."""
+    rows = one_per_key(raw.select("obs_id", *FEATURES), "obs_id")
+    rows = rows.where(_all_present(FEATURES))
+    vec = assembler(FEATURES, "features", handle_invalid="keep").transform(rows)
+    return vec.select("obs_id", vector_to_array("features").alias("features"))
+
+
+def _all_present(cols: list[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def weather_assemble(spark: SparkSession, tables: str) -> DataFrame:
+    return assemble_measurements(weather(spark, tables))

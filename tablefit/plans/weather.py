@@ -638,3 +638,33 @@ def _all_present(cols: list[str]) -> Column:
 
 def weather_assemble(spark: SparkSession, tables: str) -> DataFrame:
     return assemble_measurements(weather(spark, tables))
+
+
+# ---------------------------------------------------------------- afternoon temperature ridge
+
+TEMPERATURE_INPUTS = ["max_temp", "humidity_3pm"]
+
+
+def temperature_ridge(raw: DataFrame, reg: float = 0.001) -> DataFrame:
+    """Ridge regression of afternoon temperature on maximum temperature and afternoon
+    humidity over every complete observation; one row per term."""
+    cols = ["temp_3pm", *TEMPERATURE_INPUTS]
+    rows = one_per_key(raw.select("obs_id", *cols), "obs_id")
+    rows = rows.where(complete(rows, cols)).select(F.col("temp_3pm").cast("double").alias("y"), *TEMPERATURE_INPUTS)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reg_param = learners.ridge_param(rows, "y", reg)
+        model = Pipeline(
+            stages=[assembler(TEMPERATURE_INPUTS, "features"), learners.linear(reg_param, label="y")]
+        ).fit(rows)
+    finally:
+        rows.unpersist()
+    lr = find_stage(model, LinearRegressionModel)
+    terms = [("intercept", float(lr.intercept))] + [
+        (name, float(c)) for name, c in zip(TEMPERATURE_INPUTS, lr.coefficients.toArray().tolist())
+    ]
+    return raw.sparkSession.createDataFrame(terms, "term string, coefficient double")
+
+
+def weather_temperature_ridge(spark: SparkSession, tables: str) -> DataFrame:
+    return temperature_ridge(weather(spark, tables))

@@ -8,7 +8,9 @@ local folder only when Spark runs in local mode, as in tests.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 import tempfile
 import uuid
 
@@ -37,9 +39,21 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Digest of this package's source, so artefacts of different code versions do not mix."""
+    digest = hashlib.sha1()
+    root = pathlib.Path(__file__).parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def data_tag(source: str) -> str:
-    """Short stable tag for an input location, so outputs of different inputs do not mix."""
-    return hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    """Short stable tag for an input location and the code version, so outputs of
+    different inputs or code versions do not mix."""
+    return hashlib.sha1(f"{source}|{code_fingerprint()}".encode("utf-8")).hexdigest()[:12]
 
 
 def job_path(spark: SparkSession, kind: str, name: str, source: str) -> str:

@@ -39,7 +39,8 @@ def drop_sentinel_rows(df: DataFrame, fields: str = "fields", tokens: Sequence[s
     Null fields never match, so a null is not mistaken for a sentinel.
     """
     toks = list(tokens)
-    return df.where(~F.exists(F.col(fields), lambda f: F.coalesce(f.isin(toks), F.lit(False))))
+    hit = F.exists(F.col(fields), lambda f: F.coalesce(f.isin(toks), F.lit(False)))
+    return df.where(~F.coalesce(hit, F.lit(False)))
 
 
 def libsvm_from_fields(fields: Column) -> Column:

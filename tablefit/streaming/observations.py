@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tablefit.functions.text import yes_no
 from tablefit.operators.clean import complete
@@ -94,7 +94,14 @@ def daily_accuracy_stream(
         F.count_if(F.col("label_index") == F.col("prediction")).alias("correct"),
     )
     table = SnapshotTable(spark, table_path)
-    layout = StructType.fromDDL("day date, rows bigint, correct bigint, batch bigint")
+    layout = StructType(
+        [
+            StructField("day", DateType()),
+            StructField("rows", LongType()),
+            StructField("correct", LongType()),
+            StructField("batch", LongType()),
+        ]
+    )
 
     def each(batch: DataFrame, batch_id: int) -> None:
         updates = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from tablefit.plans import text as text_plan
 from tablefit.plans import weather as weather_plan
@@ -56,8 +56,14 @@ def weather_scorer(model: PipelineModel) -> Callable[[DataFrame], DataFrame]:
     return score
 
 
-WEATHER_SCORES = StructType.fromDDL(
-    "obs_id bigint, loaded_at timestamp, prediction double, prob_yes double, predicted_label string"
+WEATHER_SCORES = StructType(
+    [
+        StructField("obs_id", LongType()),
+        StructField("loaded_at", TimestampType()),
+        StructField("prediction", DoubleType()),
+        StructField("prob_yes", DoubleType()),
+        StructField("predicted_label", StringType()),
+    ]
 )
 
 
@@ -69,4 +75,11 @@ def text_scorer(model: PipelineModel) -> Callable[[DataFrame], DataFrame]:
     return score
 
 
-TEXT_SCORES = StructType.fromDDL("doc_id bigint, received_at timestamp, probability double, prediction double")
+TEXT_SCORES = StructType(
+    [
+        StructField("doc_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("probability", DoubleType()),
+        StructField("prediction", DoubleType()),
+    ]
+)

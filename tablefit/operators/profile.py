@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
@@ -173,10 +173,6 @@ def copy_groups(df: DataFrame, key: str, text: str, label: str) -> DataFrame:
     return groups.where(F.col("docs") >= 2).drop("_digest")
 
 
-def _as_text(c: Column, dtype) -> Column:
-    return c.cast("string")
-
-
 def column_preview(df: DataFrame, key: str) -> DataFrame:
     """Position, name, type and the value as text of every column, for the row with
     the smallest ``key``. The row is found by a top-1, without sorting the table."""
@@ -187,7 +183,7 @@ def column_preview(df: DataFrame, key: str) -> DataFrame:
                 F.lit(i).cast("int").alias("position"),
                 F.lit(f.name).alias("name"),
                 F.lit(f.dataType.simpleString()).alias("type"),
-                _as_text(F.col(f.name), f.dataType).alias("value"),
+                F.col(f.name).cast("string").alias("value"),
             )
             for i, f in enumerate(df.schema.fields)
         ]

@@ -35,7 +35,7 @@ from tablefit.operators.models import (
     tree_nodes,
 )
 from tablefit.sources.keyed_table import SnapshotTable
-from tablefit.sources.tables import read_table
+from tablefit.sources.tables import read_csv, read_table, write_csv
 
 TABLE = "weather_obs"
 
@@ -668,3 +668,25 @@ def temperature_ridge(raw: DataFrame, reg: float = 0.001) -> DataFrame:
 
 def weather_temperature_ridge(spark: SparkSession, tables: str) -> DataFrame:
     return temperature_ridge(weather(spark, tables))
+
+
+# ---------------------------------------------------------------- CSV round trip
+
+
+def csv_roundtrip(raw: DataFrame, path: str) -> DataFrame:
+    """Write observations as CSV with a header, read them back with inferred types, and
+    count rows that no longer match (as a multiset, values compared after casting the
+    read-back columns to the original types) and columns whose inferred type differs."""
+    write_csv(raw, path)
+    back = read_csv(raw.sparkSession, path)
+    inferred = {f.name: f.dataType for f in back.schema.fields}
+    type_changes = sum(1 for f in raw.schema.fields if inferred.get(f.name) != f.dataType)
+    aligned = back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in raw.schema.fields])
+    changed = raw.exceptAll(aligned).count() + aligned.exceptAll(raw).count()
+    rows = [(raw.count(), back.count(), changed, type_changes)]
+    schema = "rows long, read_rows long, changed_rows long, type_changes int"
+    return raw.sparkSession.createDataFrame(rows, schema)
+
+
+def weather_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
+    return csv_roundtrip(weather(spark, tables), storage.run_path(spark, "text", "weather_csv"))

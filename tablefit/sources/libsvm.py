@@ -27,8 +27,12 @@ from tablefit.functions.vectors import dense_from_pairs, libsvm_text
 
 # A decimal number: optional sign, digits with an optional fraction or a bare
 # fraction, optional exponent.
-NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_BODY = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER = f"^{NUMBER_BODY}$"
 INDEX = r"^[0-9]+$"
+# A whole well-formed line after trimming: a number, then index:number tokens
+# separated by runs of spaces or tabs.
+WELL_FORMED = f"^{NUMBER_BODY}([ \t]+[0-9]+:{NUMBER_BODY})*$"
 
 REASONS = ("empty", "bad_label", "bad_token", "bad_index", "bad_value", "unordered")
 
@@ -46,48 +50,66 @@ def kind_of(file_name: Column | str) -> Column:
     return F.when(base.startswith("train-"), F.lit("train")).when(base.startswith("test-"), F.lit("test"))
 
 
-def _tokens(line: Column) -> tuple[Column, Column]:
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return trimmed, F.split(trimmed, "[ \t]+")
+def _trimmed(line: Column) -> Column:
+    return F.regexp_replace(line, r"^\s+|\s+$", "")
+
+
+def _malformed_reason(trimmed: Column) -> Column:
+    """First failed check of a line that is not well formed, token by token."""
+    toks = F.split(trimmed, "[ \t]+")
+    n = F.size(toks)
+    pairs = F.transform(F.slice(toks, 2, F.greatest(n - 1, F.lit(0))), lambda e: F.split(e, ":", -1))
+    return (
+        F.when(trimmed == "", F.lit("empty"))
+        .when(~F.get(toks, 0).rlike(NUMBER), F.lit("bad_label"))
+        .when(F.exists(pairs, lambda p: F.size(p) != 2), F.lit("bad_token"))
+        .when(
+            F.exists(
+                pairs,
+                lambda p: ~F.get(p, 0).rlike(INDEX)
+                | F.get(p, 0).try_cast("int").isNull()
+                | (F.get(p, 0).try_cast("int") < 1),
+            ),
+            F.lit("bad_index"),
+        )
+        .when(F.exists(pairs, lambda p: ~F.get(p, 1).rlike(NUMBER)), F.lit("bad_value"))
+        .otherwise(F.lit("bad_token"))
+    )
+
+
+def _unordered(idx: Column) -> Column:
+    m = F.size(idx)
+    later = F.slice(idx, 2, F.greatest(m - 1, F.lit(0)))
+    earlier = F.slice(idx, 1, F.greatest(m - 1, F.lit(0)))
+    return F.exists(F.zip_with(later, earlier, lambda a, b: a <= b), lambda x: x)
 
 
 def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``reason`` (null for valid lines), ``label``, ``indices`` (0-based) and ``values``.
 
+    A well-formed line is recognised by one regular expression and its
+    indices and values are pulled out with two more; the token-by-token
+    checks that name a reason run only for lines that fail that test.
     ``label``, ``indices`` and ``values`` are null for invalid lines.
     """
-    trimmed, toks = _tokens(F.col(line))
-    n = F.size(toks)
-    entries = F.slice(toks, 2, F.greatest(n - 1, F.lit(0)))
-    pairs = F.transform(entries, lambda e: F.split(e, ":", -1))
-    raw_idx = F.transform(pairs, lambda p: F.get(p, 0))
-    raw_val = F.transform(pairs, lambda p: F.get(p, 1))
-    idx = F.transform(raw_idx, lambda s: s.try_cast("int"))
-    m = F.size(idx)
-    unordered = F.exists(
-        F.zip_with(
-            F.slice(idx, 2, F.greatest(m - 1, F.lit(0))),
-            F.slice(idx, 1, F.greatest(m - 1, F.lit(0))),
-            lambda a, b: a <= b,
+    t = _trimmed(F.col(line))
+    parsed = df.withColumn("_t", t).withColumn("_ok", F.col("_t").rlike(WELL_FORMED))
+    idx = F.transform(F.regexp_extract_all(F.col("_t"), F.lit("[ \t]([0-9]+):"), 1), lambda s: s.try_cast("int"))
+    vals = F.transform(F.regexp_extract_all(F.col("_t"), F.lit(":([^ \t]+)"), 1), lambda s: s.try_cast("double"))
+    parsed = parsed.withColumn("_idx", F.when(F.col("_ok"), idx))
+    reason = F.when(
+        F.col("_ok"),
+        F.when(F.exists("_idx", lambda i: i.isNull() | (i < 1)), F.lit("bad_index")).when(
+            _unordered(F.col("_idx")), F.lit("unordered")
         ),
-        lambda x: x,
-    )
-    reason = (
-        F.when(trimmed == "", F.lit("empty"))
-        .when(~F.get(toks, 0).rlike(NUMBER), F.lit("bad_label"))
-        .when(F.exists(pairs, lambda p: F.size(p) != 2), F.lit("bad_token"))
-        .when(F.exists(raw_idx, lambda s: ~s.rlike(INDEX) | s.try_cast("int").isNull() | (s.try_cast("int") < 1)), F.lit("bad_index"))
-        .when(F.exists(raw_val, lambda s: ~s.rlike(NUMBER)), F.lit("bad_value"))
-        .when(unordered, F.lit("unordered"))
-    )
+    ).otherwise(_malformed_reason(F.col("_t")))
+    valid = F.col("reason").isNull()
     return (
-        df.withColumn("reason", reason)
-        .withColumn("label", F.when(F.col("reason").isNull(), F.get(toks, 0).try_cast("double")))
-        .withColumn("indices", F.when(F.col("reason").isNull(), F.transform(idx, lambda i: i - 1)))
-        .withColumn(
-            "values",
-            F.when(F.col("reason").isNull(), F.transform(raw_val, lambda s: s.try_cast("double"))),
-        )
+        parsed.withColumn("reason", reason)
+        .withColumn("label", F.when(valid, F.regexp_extract(F.col("_t"), r"^([^ \t]+)", 1).try_cast("double")))
+        .withColumn("indices", F.when(valid, F.transform("_idx", lambda i: i - 1)))
+        .withColumn("values", F.when(valid, vals))
+        .drop("_t", "_ok", "_idx")
     )
 
 
@@ -100,19 +122,32 @@ def valid_lines(lines: DataFrame, dataset: str | None = None, kind: str | None =
     """Valid lines as ``line_id, file_name, dataset, kind, label, indices, values``.
 
     ``dataset`` and ``kind`` ('train' or 'test') restrict the files read; the
-    restriction is a prefix filter on ``file_name`` that reaches the Parquet scan.
+    restriction is a prefix filter on ``file_name`` that reaches the Parquet
+    scan. Validity is tested directly (well-formed text, then indices of at
+    least 1 in increasing order), so no reason is computed for valid lines.
     """
     if dataset is not None:
         prefix = f"{dataset}/{kind}-" if kind else f"{dataset}/"
         lines = lines.where(F.col("file_name").startswith(prefix))
-    parsed = parse_lines(lines.select("line_id", "file_name", "line"))
-    return parsed.where(F.col("reason").isNull()).select(
+    rows = lines.select("line_id", "file_name", _trimmed(F.col("line")).alias("_t"))
+    rows = rows.where(F.col("_t").rlike(WELL_FORMED))
+    idx = F.transform(F.regexp_extract_all(F.col("_t"), F.lit("[ \t]([0-9]+):"), 1), lambda s: s.try_cast("int"))
+    vals = F.transform(F.regexp_extract_all(F.col("_t"), F.lit(":([^ \t]+)"), 1), lambda s: s.try_cast("double"))
+    rows = rows.select(
+        "line_id",
+        "file_name",
+        F.regexp_extract(F.col("_t"), r"^([^ \t]+)", 1).try_cast("double").alias("label"),
+        idx.alias("_idx"),
+        vals.alias("values"),
+    )
+    rows = rows.where(~F.exists("_idx", lambda i: i.isNull() | (i < 1)) & ~_unordered(F.col("_idx")))
+    return rows.select(
         "line_id",
         "file_name",
         dataset_of("file_name").alias("dataset"),
         kind_of("file_name").alias("kind"),
         "label",
-        "indices",
+        F.transform("_idx", lambda i: i - 1).alias("indices"),
         "values",
     )
 

@@ -18,8 +18,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True) -> DataFrame:
-    """Read CSV with a header. Pass ``schema`` to skip the extra inference pass."""
-    reader = spark.read.option("header", header)
+    """Read CSV with a header. Pass ``schema`` to skip the extra inference pass.
+
+    Text keeps its leading and trailing spaces; an empty field is null.
+    """
+    reader = spark.read.option("header", header).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    )
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV with a header, overwriting, keeping spaces around text values."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

@@ -1,0 +1 @@
+"""Structured Streaming jobs: conversion, scoring, upserts and per-day accuracy."""

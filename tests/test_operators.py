@@ -8,6 +8,7 @@ import random
 from tablefit.operators import metrics, profile
 from tablefit.operators.dedup import latest_per_key
 from tablefit.operators.features import label_index_table
+from tablefit.plans import libsvm as libsvm_plan
 from tablefit.plans import sensors
 from tablefit.plans import weather as weather_plan
 
@@ -193,3 +194,23 @@ def test_weather_rows_skip_incomplete_and_unknown_wind(spark):
     df = spark.createDataFrame(rows, schema)
     got = sorted((r["obs_id"], r["rain"]) for r in weather_plan.training_rows(df).collect())
     assert got == [(1, "Yes"), (2, "No")]
+
+
+def test_scoring_drift_flags_wide_lines_and_unseen_categories(spark):
+    lines = [
+        (1, "demo/train-00000.txt", "1 1:0 2:5.5 3:1"),
+        (2, "demo/train-00000.txt", "0 1:1 2:7.25 3:2"),
+        (3, "demo/train-00000.txt", "1 1:0 2:1.5"),
+        (4, "demo/train-00000.txt", "0 1:1 2:3.5 3:9"),
+        (5, "demo/train-00000.txt", "1 1:2 2:0.5 3:8"),
+        (6, "demo/train-00000.txt", "0 1:1 2:2.5 3:7"),
+        (10, "demo/test-00000.txt", "1 1:0 2:5.5 3:1"),
+        (11, "demo/test-00000.txt", "1 1:3 2:5.5 3:1"),
+        (12, "demo/test-00000.txt", "1 1:0 2:9.9 3:1 4:1"),
+        (13, "demo/test-00000.txt", "1 1:4 4:2"),
+        (14, "demo/test-00000.txt", "0 2:1"),
+    ]
+    df = spark.createDataFrame(lines, "line_id long, file_name string, line string")
+    got = {r["reason"]: (r["lines"], r["example_line_id"]) for r in libsvm_plan.scoring_input_drift(df, "demo", 4).collect()}
+    # Slot 1 takes {0, 1, 2} in training (categorical); slots 2 and 3 have too many values.
+    assert got == {"too_wide": (2, 12), "unseen_category": (2, 11)}

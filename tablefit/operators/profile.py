@@ -13,7 +13,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark import StorageLevel
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    FloatType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tablefit.operators.metrics import ratio
 
@@ -58,27 +67,79 @@ def _long_values(df: DataFrame, features: Sequence[str], extra: Sequence[str] =
     return df.select(*extra, F.inline(pairs))
 
 
+def running_totals(df: DataFrame, group: str, order: str, cols: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Add ``cum_<c>`` (sum of ``c`` over rows of the same ``group`` with ``order`` at or
+    below this row's) and ``all_<c>`` (the group's total) for each column ``c``.
+
+    Exact prefix sums that never put a whole group in one task. Each group's
+    ``order`` values are cut into ``buckets`` ranges at approximate quantiles
+    (a table of groups x buckets, computed once and broadcast); running sums
+    are taken within each (group, range) window, and the totals of the
+    earlier ranges of the group are added back.
+    """
+    spark = df.sparkSession
+    n = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cols = list(cols)
+    probs = [i / n for i in range(1, n)]
+    cuts = df.groupBy(group).agg(F.percentile_approx(order, probs, 10000).alias("_cuts")).collect()
+    cut_table = spark.createDataFrame(
+        [(r[group], [float(v) for v in (r["_cuts"] or [])]) for r in cuts],
+        StructType([df.schema[group], StructField("_cuts", ArrayType(DoubleType()), False)]),
+    )
+    bucketed = df.join(F.broadcast(cut_table), group).withColumn(
+        "_bucket", F.size(F.filter("_cuts", lambda b: b < F.col(order)))
+    ).drop("_cuts")
+    within = Window.partitionBy(group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = bucketed.select(*df.columns, "_bucket", *[F.sum(c).over(within).alias(f"_local_{c}") for c in cols])
+    per_bucket = bucketed.groupBy(group, "_bucket").agg(*[F.sum(c).alias(f"_part_{c}") for c in cols])
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(group)
+    offsets = per_bucket.select(
+        group,
+        "_bucket",
+        *[F.coalesce(F.sum(f"_part_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in cols],
+        *[F.sum(f"_part_{c}").over(whole).alias(f"all_{c}") for c in cols],
+    )
+    joined = local.join(F.broadcast(offsets), [group, "_bucket"])
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_local_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols],
+        *[F.col(f"all_{c}") for c in cols],
+    )
+
+
 def label_leak_scan(df: DataFrame, features: Sequence[str], label: str, leak_at: float = 0.99) -> DataFrame:
     """For each feature, the best accuracy of a one-threshold rule on it alone.
 
     Rules are 'positive when feature > t' and 'positive when feature <= t';
     ``label`` is 1 for positive. Rows are first reduced to counts per
-    (feature, value); running sums over the sorted distinct values then give
-    every threshold's accuracy, so the work per feature grows with its
-    distinct values, not with the rows.
+    (feature, value); distributed running sums over the sorted distinct
+    values then give every threshold's accuracy, so no task holds a whole
+    feature and the work grows with distinct values, not with rows.
     """
     long = _long_values(df, features, [label])
     per_value = long.groupBy("feature", "value").agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
-    upto = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("feature")
-    scored = (
-        per_value.withColumn("cum_pos", F.sum("pos").over(upto))
-        .withColumn("cum_neg", F.sum("neg").over(upto))
-        .withColumn("all_pos", F.sum("pos").over(whole))
-        .withColumn("all_neg", F.sum("neg").over(whole))
+    # The (feature, value) counts feed three passes; keep them while the
+    # one-row-per-feature result is computed.
+    per_value = per_value.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = _best_rules(running_totals(per_value, "feature", "value", ["pos", "neg"]), leak_at).collect()
+    finally:
+        per_value.unpersist()
+    schema = StructType(
+        [
+            StructField("feature", StringType(), False),
+            StructField("best_accuracy", DoubleType(), True),
+            StructField("best_threshold", DoubleType(), True),
+            StructField("leak", BooleanType(), True),
+        ]
     )
+    return df.sparkSession.createDataFrame([tuple(r) for r in result], schema)
+
+
+def _best_rules(scored: DataFrame, leak_at: float) -> DataFrame:
     n = F.col("all_pos") + F.col("all_neg")
     scored = scored.select(
         "feature",

@@ -1,7 +1,7 @@
-"""Column expressions shared by the jobs. All of them are built-in Spark SQL
-expressions, so they stay inside whole-stage code generation."""
+"""Column expressions shared by the jobs, all built from Spark SQL functions,
+and the train/holdout split built on them."""
 
-from tablefit.functions.split import holdout_flag, split_bucket, split_part
+from tablefit.functions.split import holdout_flag, split_bucket, split_part, split_rows
 from tablefit.functions.text import (
     letter_share,
     lower_non_null,
@@ -20,6 +20,7 @@ __all__ = [
     "lower_non_null",
     "split_bucket",
     "split_part",
+    "split_rows",
     "text_stats",
     "word_tokens",
     "yes_no",

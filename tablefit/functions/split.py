@@ -9,7 +9,7 @@ buckets at or above the train share (in percent) form the holdout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 12345
@@ -35,3 +35,22 @@ def split_part(
 ) -> Column:
     """'train' or 'holdout' for each row."""
     return F.when(holdout_flag(key, seed, train_percent), F.lit("holdout")).otherwise(F.lit("train"))
+
+
+def split_rows(
+    df: DataFrame,
+    key: str | None = None,
+    seed: int = DEFAULT_SEED,
+    train_percent: int = DEFAULT_TRAIN_PERCENT,
+) -> tuple[DataFrame, DataFrame]:
+    """(train, holdout) parts of ``df``, about ``train_percent`` / rest.
+
+    With a ``key`` the parts come from the keyed hash and are reproducible
+    anywhere. Without one, ``randomSplit`` with ``seed`` is used; its parts
+    depend on the partitioning, so prefer a key whenever rows have one.
+    """
+    if key is not None:
+        flag = holdout_flag(key, seed, train_percent)
+        return df.where(~flag), df.where(flag)
+    train, holdout = df.randomSplit([train_percent / 100.0, 1 - train_percent / 100.0], seed=seed)
+    return train, holdout

@@ -93,19 +93,22 @@ def training_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Observations fit for training: one per ``obs_id``, a Yes/No label in ``rain``,
     no null or NaN feature, and both wind directions known."""
     cols = ["obs_id", "rain_tomorrow", *FEATURES, *WIND_DIRS, *extra]
-    rows = one_per_key(raw.select(*dict.fromkeys(cols)), "obs_id").withColumn("rain", yes_no("rain_tomorrow"))
+    rows = raw.select(*dict.fromkeys(cols)).withColumn("rain", yes_no("rain_tomorrow"))
     keep = F.col("rain").isNotNull() & complete(rows, FEATURES)
     for c in WIND_DIRS:
         keep = keep & _known_wind(c)
-    return rows.where(keep)
+    # Copies of an observation are identical, so filtering before removing
+    # them is exact and shrinks the shuffle that removes them.
+    return one_per_key(rows.where(keep), "obs_id")
 
 
 def scoring_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Observations that can be scored: one per ``obs_id`` with all 17 features present.
     The label may be missing; ``actual`` holds it as Yes, No or null."""
     cols = ["obs_id", "rain_tomorrow", *FEATURES, *extra]
-    rows = one_per_key(raw.select(*dict.fromkeys(cols)), "obs_id")
-    return rows.where(complete(rows, FEATURES)).withColumn("actual", yes_no("rain_tomorrow")).drop("rain_tomorrow")
+    rows = raw.select(*dict.fromkeys(cols))
+    rows = one_per_key(rows.where(complete(rows, FEATURES)), "obs_id")
+    return rows.withColumn("actual", yes_no("rain_tomorrow")).drop("rain_tomorrow")
 
 
 # ---------------------------------------------------------------- training
@@ -313,9 +316,8 @@ def score_ridge(raw: DataFrame, model: PipelineModel) -> DataFrame:
 def rule_scored_rows(raw: DataFrame) -> DataFrame:
     """Observations with a Yes/No label and afternoon humidity, scored by the rule
     'rain when humidity_3pm >= 70': ``label`` and ``prediction`` are 1.0 for Yes."""
-    rows = one_per_key(raw.select("obs_id", "rain_tomorrow", "humidity_3pm"), "obs_id")
-    rows = rows.withColumn("label_text", yes_no("rain_tomorrow"))
-    rows = rows.where(F.col("label_text").isNotNull() & F.col("humidity_3pm").isNotNull())
+    rows = raw.select("obs_id", "rain_tomorrow", "humidity_3pm").withColumn("label_text", yes_no("rain_tomorrow"))
+    rows = one_per_key(rows.where(F.col("label_text").isNotNull() & F.col("humidity_3pm").isNotNull()), "obs_id")
     return rows.select(
         "obs_id",
         "label_text",
@@ -602,7 +604,8 @@ def weather_bin_edges(spark: SparkSession, tables: str, bins: int = 32) -> DataF
 
 def weather_rainfall_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Median and 90th-percentile rainfall per location."""
-    rows = one_per_key(weather(spark, tables).select("obs_id", "location", "rainfall"), "obs_id")
+    rows = weather(spark, tables).select("obs_id", "location", "rainfall")
+    rows = one_per_key(rows.where(F.col("rainfall").isNotNull() & ~F.isnan("rainfall")), "obs_id")
     return profile.quantiles_by_group(rows, "location", "rainfall", [0.5, 0.9], ["p50", "p90"])
 
 
@@ -612,7 +615,7 @@ def weather_column_preview(spark: SparkSession, tables: str) -> DataFrame:
 
 def wind_gust_one_hot(raw: DataFrame) -> DataFrame:
     """Wind gust direction as indicators, by falling frequency, last category dropped."""
-    rows = one_per_key(raw.select("obs_id", "wind_gust_dir"), "obs_id")
+    rows = one_per_key(raw.select("obs_id", "wind_gust_dir").where(F.col("wind_gust_dir").isNotNull()), "obs_id")
     return one_hot(rows, "wind_gust_dir").select("obs_id", "category_index", "indicators")
 
 
@@ -623,8 +626,7 @@ def weather_one_hot(spark: SparkSession, tables: str) -> DataFrame:
 def assemble_measurements(raw: DataFrame) -> DataFrame:
     """The 17 measurements as one vector per observation; rows with a null are left
     out and NaN is kept."""
-    rows = one_per_key(raw.select("obs_id", *FEATURES), "obs_id")
-    rows = rows.where(_all_present(FEATURES))
+    rows = one_per_key(raw.select("obs_id", *FEATURES).where(_all_present(FEATURES)), "obs_id")
     vec = assembler(FEATURES, "features", handle_invalid="keep").transform(rows)
     return vec.select("obs_id", vector_to_array("features").alias("features"))
 
@@ -649,8 +651,9 @@ def temperature_ridge(raw: DataFrame, reg: float = 0.001) -> DataFrame:
     """Ridge regression of afternoon temperature on maximum temperature and afternoon
     humidity over every complete observation; one row per term."""
     cols = ["temp_3pm", *TEMPERATURE_INPUTS]
-    rows = one_per_key(raw.select("obs_id", *cols), "obs_id")
-    rows = rows.where(complete(rows, cols)).select(F.col("temp_3pm").cast("double").alias("y"), *TEMPERATURE_INPUTS)
+    rows = raw.select("obs_id", *cols)
+    rows = one_per_key(rows.where(complete(rows, cols)), "obs_id")
+    rows = rows.select(F.col("temp_3pm").cast("double").alias("y"), *TEMPERATURE_INPUTS)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reg_param = learners.ridge_param(rows, "y", reg)

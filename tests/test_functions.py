@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import Tokenizer
 
-from tablefit.functions import dense_from_pairs, lower_non_null, split_bucket, yes_no
+from tablefit.functions import dense_from_pairs, lower_non_null, split_bucket, split_rows, yes_no
 from tablefit.plans import text as text_plan
 
 
@@ -81,3 +81,13 @@ def test_dense_from_pairs(spark):
     df = spark.createDataFrame([(4, [3, 0], [1.5, -2.0]), (0, [], []), (3, [], [])], "n int, i array<int>, v array<double>")
     got = [r[0] for r in df.select(dense_from_pairs("n", "i", "v")).collect()]
     assert got == [[-2.0, 0.0, 0.0, 1.5], [], [0.0, 0.0, 0.0]]
+
+
+def test_split_rows_is_disjoint_and_complete(spark):
+    df = spark.range(0, 3000).withColumnRenamed("id", "k")
+    for key in ("k", None):
+        train, holdout = split_rows(df, key)
+        a = {r["k"] for r in train.collect()}
+        b = {r["k"] for r in holdout.collect()}
+        assert not a & b and len(a | b) == 3000
+        assert 0.25 < len(b) / 3000 < 0.35

@@ -152,3 +152,14 @@ def confusion_matrix(scored: DataFrame, label: str = "label", predicted: str = "
     return scored.groupBy(F.col(label).alias("label"), F.col(predicted).alias("predicted_label")).agg(
         F.count(F.lit(1)).alias("lines")
     )
+
+
+def materialize(report: DataFrame) -> DataFrame:
+    """Compute a small report now and return it as a local DataFrame.
+
+    Training jobs call this while their input is still cached, so the
+    report does not re-run the input pipeline after the cache is released.
+    Use it only for results bounded by classes, features or parts, never by
+    rows.
+    """
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)

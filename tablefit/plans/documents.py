@@ -45,12 +45,12 @@ def train_quality_tree(rows: DataFrame, model_path: str) -> DataFrame:
         label_model = fit_label_index(rows, "quality")
         pipeline = Pipeline(stages=[label_model, assembler(STATS, "features"), learners.tree(max_depth=3)])
         model = pipeline.fit(rows.where(~F.col("holdout")))
-        k = len(label_model.labels)
+        save_model(model, model_path)
+        scored = model.transform(rows.where(F.col("holdout")))
+        report = metrics.holdout_accuracy(scored, num_classes=len(label_model.labels))
+        return metrics.materialize(report.select("total", "correct", "accuracy", "majority_share"))
     finally:
         rows.unpersist()
-    save_model(model, model_path)
-    scored = model.transform(rows.where(F.col("holdout")))
-    return metrics.holdout_accuracy(scored, num_classes=k).select("total", "correct", "accuracy", "majority_share")
 
 
 def doc_quality_tree(spark: SparkSession, tables: str) -> DataFrame:

@@ -120,10 +120,12 @@ def train_recipe(lines_df: DataFrame, dataset: str, recipe: str, model_path: str
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_recipe(rows, recipe, dataset, width, model_path)
+        report = metrics.holdout_accuracy(holdout_scores(rows, model))
+        return metrics.materialize(
+            report.select(F.lit(dataset).alias("dataset"), "total", "correct", "accuracy", "error", "error_percent")
+        )
     finally:
         rows.unpersist()
-    report = metrics.holdout_accuracy(holdout_scores(rows, model))
-    return report.select(F.lit(dataset).alias("dataset"), "total", "correct", "accuracy", "error", "error_percent")
 
 
 def recipe_accuracy_matrix(lines_df: DataFrame, model_root: str, datasets: list[str] | None = None,

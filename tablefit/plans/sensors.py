@@ -114,12 +114,12 @@ def train_pca_forest(df: DataFrame, meter: str, width: int, model_path: str, k:
             ]
         )
         model = pipeline.fit(rows.where(~F.col("holdout")))
-        k_classes = len(label_model.labels)
+        save_model(model, model_path)
+        scored = model.transform(rows.where(F.col("holdout")))
+        report = metrics.holdout_accuracy(scored, num_classes=len(label_model.labels))
+        return metrics.materialize(report.select("total", "correct", "accuracy", "majority_share"))
     finally:
         rows.unpersist()
-    save_model(model, model_path)
-    scored = model.transform(rows.where(F.col("holdout")))
-    return metrics.holdout_accuracy(scored, num_classes=k_classes).select("total", "correct", "accuracy", "majority_share")
 
 
 def writable(df: DataFrame) -> Column:

@@ -97,15 +97,17 @@ def train_classifier(docs: DataFrame, stages_path: str, model_path: str) -> Data
     rows = labelled(docs).select("doc_id", "text", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = pipeline.fit(rows)
+        save_model(model, model_path)
+        report = model.transform(rows).agg(
+            F.count(F.lit(1)).alias("docs"),
+            F.count_if(F.col("label") == 1.0).alias("positives"),
+            metrics.ratio(F.count_if(F.col("prediction") == F.col("label")), F.count(F.lit(1))).alias(
+                "train_accuracy"
+            ),
+        )
+        return metrics.materialize(report)
     finally:
         rows.unpersist()
-    save_model(model, model_path)
-    scored = model.transform(labelled(docs).select("doc_id", "text", "label"))
-    return scored.agg(
-        F.count(F.lit(1)).alias("docs"),
-        F.count_if(F.col("label") == 1.0).alias("positives"),
-        metrics.ratio(F.count_if(F.col("prediction") == F.col("label")), F.count(F.lit(1))).alias("train_accuracy"),
-    )
 
 
 def score_documents(docs: DataFrame, model: PipelineModel, extra: tuple[str, ...] = ("text",)) -> DataFrame:

@@ -93,11 +93,11 @@ def train_forest(raw: DataFrame, model_path: str, features: list[str] | None = N
             ]
         )
         model = pipeline.fit(rows.where(~F.col("holdout")))
+        save_model(model, model_path)
+        scored = model.transform(rows.where(F.col("holdout")))
+        return metrics.materialize(metrics.holdout_accuracy(scored).select("total", "correct", "accuracy", "error"))
     finally:
         rows.unpersist()
-    save_model(model, model_path)
-    scored = model.transform(complete_rows(typed(raw.distinct())).where(holdout_flag("sample_id")))
-    return metrics.holdout_accuracy(scored).select("total", "correct", "accuracy", "error")
 
 
 # ---------------------------------------------------------------- jobs over a tables folder

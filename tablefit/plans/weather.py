@@ -125,23 +125,26 @@ def _pipeline(label_model, learner) -> Pipeline:
     )
 
 
-def fit_rain_model(raw: DataFrame, learner, model_path: str) -> tuple[PipelineModel, DataFrame]:
-    """Clean, split by ``obs_id``, fit ``learner`` on training rows and save.
+def _cleaned_with_split(raw: DataFrame) -> DataFrame:
+    return training_rows(raw, extra=("location",)).withColumn("holdout", holdout_flag("obs_id"))
 
-    The label dictionary is fitted on all cleaned rows (the commoner label is
-    index 0); everything else on training rows only. Returns the model and
-    the holdout rows with their predictions.
-    """
-    rows = training_rows(raw, extra=("location",)).withColumn("holdout", holdout_flag("obs_id"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+def _fit_rain(rows: DataFrame, learner) -> PipelineModel:
+    """Label dictionary from all cleaned rows (the commoner label is index 0);
+    every other stage from training rows only."""
+    label_model = fit_label_index(rows, "rain")
+    return _pipeline(label_model, learner).fit(rows.where(~F.col("holdout")))
+
+
+def fit_rain_model(raw: DataFrame, learner, model_path: str) -> PipelineModel:
+    """Clean, split by ``obs_id``, fit ``learner`` on training rows and save it."""
+    rows = _cleaned_with_split(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        label_model = fit_label_index(rows, "rain")
-        model = _pipeline(label_model, learner).fit(rows.where(~F.col("holdout")))
+        model = _fit_rain(rows, learner)
     finally:
         rows.unpersist()
     save_model(model, model_path)
-    holdout = training_rows(raw, extra=("location",)).where(holdout_flag("obs_id"))
-    return model, model.transform(holdout)
+    return model
 
 
 def _yes_index(model: PipelineModel) -> int:
@@ -149,10 +152,18 @@ def _yes_index(model: PipelineModel) -> int:
 
 
 def train_rain_classifier(raw: DataFrame, learner, model_path: str) -> DataFrame:
-    """Holdout report of a rain classifier: counts, accuracy, error and confusion ratios
-    with Yes as the positive class."""
-    model, scored = fit_rain_model(raw, learner, model_path)
-    return metrics.holdout_summary(scored, "label_index", "prediction", positive=float(_yes_index(model)))
+    """Fit, save, and report the holdout: counts, accuracy, error and confusion
+    ratios with Yes as the positive class. The report is computed while the
+    cleaned rows are still cached."""
+    rows = _cleaned_with_split(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _fit_rain(rows, learner)
+        save_model(model, model_path)
+        scored = model.transform(rows.where(F.col("holdout")))
+        report = metrics.holdout_summary(scored, "label_index", "prediction", positive=float(_yes_index(model)))
+        return metrics.materialize(report)
+    finally:
+        rows.unpersist()
 
 
 def tree_learner():
@@ -546,7 +557,7 @@ def weather_model_save_reload(spark: SparkSession, tables: str) -> DataFrame:
     whose prediction or probability differ between the two models."""
     raw = weather(spark, tables)
     path = storage.run_path(spark, "models", "weather_tree_reload")
-    model, _ = fit_rain_model(raw, tree_learner(), path)
+    model = fit_rain_model(raw, tree_learner(), path)
     save_model(model, path)
     fresh = spark.newSession()
     reloaded = load_model(fresh, path)

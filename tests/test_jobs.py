@@ -267,3 +267,9 @@ def test_no_python_udfs_in_main_plans(spark, tables):
 def test_scoring_has_no_shuffle_beyond_deduplication(spark, tables):
     plan = libsvm.libsvm_model_score(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_csv_roundtrip_keeps_every_value(spark, data_root):
+    row = weather.weather_csv_roundtrip(spark, f"{data_root}/odd").first()
+    assert row["rows"] == row["read_rows"] > 0
+    assert row["changed_rows"] == 0

@@ -18,4 +18,4 @@ Layout:
                  upsert and per-day accuracy.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming", "storage"]
+__all__ = ["functions", "operators", "plans", "session", "sources", "storage", "streaming"]

@@ -258,20 +258,25 @@ def slot_category_profile(lines_df: DataFrame) -> DataFrame:
     Distinct (dataset, slot, value) triples are found first, combining
     duplicates in each task, then counted per slot.
     """
-    values = _slot_values(libsvm.valid_lines(lines_df, kind=None).where(F.col("kind") == "train"))
-    per_value = values.groupBy("dataset", "slot", "value").agg(F.count(F.lit(1)).alias("n"))
-    prof = per_value.groupBy("dataset", "slot").agg(
-        F.count(F.lit(1)).alias("distinct"), F.min("value").alias("min"), F.max("value").alias("max")
-    )
-    return prof.select(
-        "dataset",
-        F.col("slot").cast("int").alias("slot"),
-        "distinct",
-        "min",
-        "max",
-        (F.col("distinct") <= 4).alias("categorical_4"),
-        (F.col("distinct") <= 10).alias("categorical_10"),
-    )
+    train = libsvm.valid_lines(lines_df).where(F.col("kind") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        per_value = _slot_values(train).groupBy("dataset", "slot", "value").agg(F.count(F.lit(1)).alias("n"))
+        prof = per_value.groupBy("dataset", "slot").agg(
+            F.count(F.lit(1)).alias("distinct"), F.min("value").alias("min"), F.max("value").alias("max")
+        )
+        report = prof.select(
+            "dataset",
+            F.col("slot").cast("int").alias("slot"),
+            "distinct",
+            "min",
+            "max",
+            (F.col("distinct") <= 4).alias("categorical_4"),
+            (F.col("distinct") <= 10).alias("categorical_10"),
+        )
+        # One row per dataset and slot: small, computed while the lines are cached.
+        return metrics.materialize(report)
+    finally:
+        train.unpersist()
 
 
 def approx_slot_cardinality(lines_df: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -281,17 +286,21 @@ def approx_slot_cardinality(lines_df: DataFrame, lg_k: int = 14) -> DataFrame:
     few kilobytes of state per slot, whatever the row count. Small counts
     are exact: the sketch keeps individual values until it holds many.
     """
-    values = _slot_values(libsvm.valid_lines(lines_df, kind=None).where(F.col("kind") == "train"))
-    est = values.groupBy("dataset", "slot").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("value").cast("string"), lg_k)).alias("approx_distinct")
-    )
-    return est.select(
-        "dataset",
-        F.col("slot").cast("int").alias("slot"),
-        F.col("approx_distinct").cast("long").alias("approx_distinct"),
-        (F.col("approx_distinct") <= 4).alias("categorical_4"),
-        (F.col("approx_distinct") <= 10).alias("categorical_10"),
-    )
+    train = libsvm.valid_lines(lines_df).where(F.col("kind") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        est = _slot_values(train).groupBy("dataset", "slot").agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col("value").cast("string"), lg_k)).alias("approx_distinct")
+        )
+        report = est.select(
+            "dataset",
+            F.col("slot").cast("int").alias("slot"),
+            F.col("approx_distinct").cast("long").alias("approx_distinct"),
+            (F.col("approx_distinct") <= 4).alias("categorical_4"),
+            (F.col("approx_distinct") <= 10).alias("categorical_10"),
+        )
+        return metrics.materialize(report)
+    finally:
+        train.unpersist()
 
 
 def label_distribution(lines_df: DataFrame) -> DataFrame:
@@ -310,28 +319,34 @@ def train_test_overlap(lines_df: DataFrame) -> DataFrame:
     of labels (bounded by the class count) before the join, so a vector
     repeated many times costs one row.
     """
-    parsed = with_dataset_dense(libsvm.valid_lines(lines_df))
-    train = (
-        parsed.where(F.col("kind") == "train")
-        .groupBy("dataset", "dense")
-        .agg(F.collect_set("label").alias("train_labels"))
-    )
-    test = parsed.where(F.col("kind") == "test").select("dataset", "line_id", "label", "dense")
-    joined = test.join(train, ["dataset", "dense"], "left")
-    agg = joined.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("test_lines"),
-        F.count_if(F.coalesce(F.array_contains("train_labels", F.col("label")), F.lit(False))).alias("shared"),
-        F.count_if(
-            F.coalesce(F.exists("train_labels", lambda l: l != F.col("label")), F.lit(False))
-        ).alias("conflicting"),
-    )
-    return agg.select(
-        "dataset",
-        "test_lines",
-        "shared",
-        metrics.ratio(F.col("shared"), F.col("test_lines")).alias("shared_share"),
-        "conflicting",
-    )
+    lines = libsvm.valid_lines(lines_df).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed = with_dataset_dense(lines)
+        train = (
+            parsed.where(F.col("kind") == "train")
+            .groupBy("dataset", "dense")
+            .agg(F.collect_set("label").alias("train_labels"))
+        )
+        test = parsed.where(F.col("kind") == "test").select("dataset", "line_id", "label", "dense")
+        joined = test.join(train, ["dataset", "dense"], "left")
+        agg = joined.groupBy("dataset").agg(
+            F.count(F.lit(1)).alias("test_lines"),
+            F.count_if(F.coalesce(F.array_contains("train_labels", F.col("label")), F.lit(False))).alias("shared"),
+            F.count_if(
+                F.coalesce(F.exists("train_labels", lambda l: l != F.col("label")), F.lit(False))
+            ).alias("conflicting"),
+        )
+        report = agg.select(
+            "dataset",
+            "test_lines",
+            "shared",
+            metrics.ratio(F.col("shared"), F.col("test_lines")).alias("shared_share"),
+            "conflicting",
+        )
+        # One row per dataset, computed while the parsed lines are cached.
+        return metrics.materialize(report)
+    finally:
+        lines.unpersist()
 
 
 def scoring_input_drift(lines_df: DataFrame, dataset: str, max_categories: int = 4) -> DataFrame:
@@ -440,9 +455,10 @@ def _train_job(dataset: str, recipe: str):
 def recipe_model(spark: SparkSession, tables: str, dataset: str, recipe: str) -> PipelineModel:
     """The saved model of a recipe on a dataset, trained first when it is not there yet."""
     path = _model_path(spark, dataset, recipe, tables)
-    if not storage.path_exists(spark, f"{path}/metadata"):
-        _train_job(dataset, recipe)(spark, tables).collect()
-    return load_model(spark, path)
+    with storage.path_lock(path):
+        if not storage.path_exists(spark, f"{path}/metadata"):
+            _train_job(dataset, recipe)(spark, tables).collect()
+        return load_model(spark, path)
 
 
 def libsvm_indexed_tree_train(spark: SparkSession, tables: str) -> DataFrame:

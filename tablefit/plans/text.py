@@ -173,9 +173,10 @@ def text_logistic_train(spark: SparkSession, tables: str) -> DataFrame:
 def text_model(spark: SparkSession, tables: str) -> PipelineModel:
     """The saved text classifier, trained first when it is not there yet."""
     _, model_path = _paths(spark, tables)
-    if not storage.path_exists(spark, f"{model_path}/metadata"):
-        text_logistic_train(spark, tables).collect()
-    return load_model(spark, model_path)
+    with storage.path_lock(model_path):
+        if not storage.path_exists(spark, f"{model_path}/metadata"):
+            text_logistic_train(spark, tables).collect()
+        return load_model(spark, model_path)
 
 
 def text_logistic_score(spark: SparkSession, tables: str) -> DataFrame:

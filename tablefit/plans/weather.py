@@ -455,9 +455,10 @@ def _model_path(spark: SparkSession, name: str, tables: str) -> str:
 
 def _ensure_model(spark: SparkSession, tables: str, name: str, train) -> PipelineModel:
     path = _model_path(spark, name, tables)
-    if not storage.path_exists(spark, f"{path}/metadata"):
-        train(spark, tables).collect()
-    return load_model(spark, path)
+    with storage.path_lock(path):
+        if not storage.path_exists(spark, f"{path}/metadata"):
+            train(spark, tables).collect()
+        return load_model(spark, path)
 
 
 def weather_column_select(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ import functools
 import hashlib
 import pathlib
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -85,3 +86,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+_PATH_LOCKS: dict[str, threading.Lock] = {}
+_PATH_LOCKS_GUARD = threading.Lock()
+
+
+def path_lock(path: str) -> threading.Lock:
+    """A lock per output path, so concurrent jobs in one driver do not build the
+    same artefact twice or read it while it is being written."""
+    with _PATH_LOCKS_GUARD:
+        return _PATH_LOCKS.setdefault(path, threading.Lock())

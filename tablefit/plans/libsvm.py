@@ -129,7 +129,7 @@ def train_recipe(lines_df: DataFrame, dataset: str, recipe: str, model_path: str
 
 
 def recipe_accuracy_matrix(lines_df: DataFrame, model_root: str, datasets: list[str] | None = None,
-                           parallelism: int = 4) -> DataFrame:
+                           parallelism: int = 8) -> DataFrame:
     """Holdout accuracy of every recipe on every dataset, each model saved in its own folder.
 
     Fits are independent Spark jobs, submitted from a few driver threads so

@@ -7,6 +7,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from oracle import canonical
 
 from tablefit.plans import text as text_plan
@@ -113,7 +114,8 @@ def test_text_scores_stream_equals_batch(spark, data_root, tmp_path):
     assert _rows(streamed, cols) == _rows(batch, cols)
 
 
-def test_upsert_stream_equals_batch_table_in_any_arrival_order(spark, data_root, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 10])
+def test_upsert_stream_equals_batch_table_in_any_arrival_order(spark, data_root, tmp_path, compact_every):
     tables = f"{data_root}/odd"
     src = f"{tables}/weather_obs.parquet"
     landing = tmp_path / "landing"
@@ -126,7 +128,9 @@ def test_upsert_stream_equals_batch_table_in_any_arrival_order(spark, data_root,
     # Later deliveries arrive first.
     for chunk in (names[3:], names[1:3], names[:1]):
         _arrive(str(staged), str(landing), chunk)
-        result = observations.upsert_stream(spark, str(landing), schema, table, quarantine, ckpt, max_files_per_trigger=1)
+        result = observations.upsert_stream(
+            spark, str(landing), schema, table, quarantine, ckpt, max_files_per_trigger=1, compact_every=compact_every
+        )
     good, _ = weather_plan.split_quarantine(weather_plan.weather(spark, tables))
     expected = weather_plan.merge_observations(None, good)
     cols = ["station_id", "day", "obs_id", "loaded_at", "rain_today", "rainfall", "rain_tomorrow"]

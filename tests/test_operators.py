@@ -3,6 +3,7 @@ checked against brute-force Python computations."""
 
 from __future__ import annotations
 
+import datetime
 import random
 
 from tablefit.operators import metrics, profile
@@ -214,3 +215,62 @@ def test_scoring_drift_flags_wide_lines_and_unseen_categories(spark):
     got = {r["reason"]: (r["lines"], r["example_line_id"]) for r in libsvm_plan.scoring_input_drift(df, "demo", 4).collect()}
     # Slot 1 takes {0, 1, 2} in training (categorical); slots 2 and 3 have too many values.
     assert got == {"too_wide": (2, 12), "unseen_category": (2, 11)}
+
+
+def _observations(spark, rows):
+    # Made-up deliveries: station, date text, obs_id, arrival time, rainfall.
+    base = {c: 1.0 for c in weather_plan.FEATURES}
+    cols = weather_plan.OBSERVATION_COLUMNS
+    out = []
+    for station, date, obs_id, loaded, rain in rows:
+        r = dict(base, station_id=station, obs_id=obs_id, location="Somewhere", obs_date=date, rainfall=rain,
+                 wind_gust_dir="N", wind_dir_9am="N", wind_dir_3pm="S", rain_today=" yes", rain_tomorrow="NO",
+                 loaded_at=datetime.datetime.fromisoformat(loaded))
+        for c in ("wind_gust_speed", "wind_speed_9am", "wind_speed_3pm", "humidity_9am", "humidity_3pm", "cloud_9am", "cloud_3pm"):
+            r[c] = 1
+        out.append(tuple(r[c] for c in ["obs_id", "station_id", "location", "obs_date"] + cols[4:]))
+    schema = (
+        "obs_id long, station_id long, location string, obs_date string, min_temp double, max_temp double, "
+        "rainfall double, evaporation double, sunshine double, wind_gust_dir string, wind_gust_speed int, "
+        "wind_dir_9am string, wind_dir_3pm string, wind_speed_9am int, wind_speed_3pm int, humidity_9am int, "
+        "humidity_3pm int, pressure_9am double, pressure_3pm double, cloud_9am int, cloud_3pm int, temp_9am double, "
+        "temp_3pm double, rain_today string, risk_mm double, rain_tomorrow string, loaded_at timestamp"
+    )
+    return spark.createDataFrame(out, schema)
+
+
+def test_latest_observations_upsert_is_idempotent_and_takes_later_deliveries(spark, tmp_path):
+    first = _observations(
+        spark,
+        [
+            (1, "3/1/2010", 10, "2010-03-02 08:00:00", 1.0),
+            (1, "2010-03-02", 11, "2010-03-03 08:00:00", 2.0),
+            (2, "2/30/2010", 12, "2010-03-01 08:00:00", 3.0),
+            (2, "3/1/2010", 13, "2010-03-02 08:00:00", 4.0),
+        ],
+    )
+    table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
+    once = weather_plan.upsert_latest_observations(first, table, quarantine)
+    keys = lambda df: sorted((r["station_id"], str(r["day"]), r["obs_id"], r["rainfall"], r["rain_today"]) for r in df.collect())
+    assert keys(once) == [(1, "2010-03-01", 10, 1.0, "Yes"), (1, "2010-03-02", 11, 2.0, "Yes"), (2, "2010-03-01", 13, 4.0, "Yes")]
+    assert spark.read.parquet(quarantine).count() == 1
+    twice = weather_plan.upsert_latest_observations(first, table, quarantine)
+    assert keys(twice) == keys(once)
+    correction = _observations(spark, [(1, "3/1/2010", 20, "2010-03-20 08:00:00", 9.5), (1, "3/2/2010", 21, "2010-03-01 00:00:00", 0.0)])
+    after = weather_plan.upsert_latest_observations(correction, table, quarantine)
+    assert keys(after) == [(1, "2010-03-01", 20, 9.5, "Yes"), (1, "2010-03-02", 11, 2.0, "Yes"), (2, "2010-03-01", 13, 4.0, "Yes")]
+
+
+def test_column_preview_spells_values(spark):
+    df = spark.createDataFrame(
+        [(2, 1.5, None, "b", datetime.datetime(2010, 1, 2, 3, 4, 5)), (1, float("nan"), 7, "a", datetime.datetime(2010, 1, 2, 3, 4, 5, 250000))],
+        "id long, x double, n int, s string, t timestamp",
+    )
+    rows = [tuple(r) for r in profile.column_preview(df, "id").orderBy("position").collect()]
+    assert rows == [
+        (0, "id", "bigint", "1"),
+        (1, "x", "double", "NaN"),
+        (2, "n", "int", "7"),
+        (3, "s", "string", "a"),
+        (4, "t", "timestamp", "2010-01-02 03:04:05.25"),
+    ]

@@ -123,3 +123,17 @@ def test_conversion_has_no_shuffle(spark):
     plan = delimited.delimited_to_libsvm(df)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_converted_text_lands_in_one_folder_per_input_file(spark, tmp_path):
+    rows = [
+        ("clinic/lung-00000.csv", "1,2,3"),
+        ("clinic/lung-00001.csv", "2,,4"),
+        ("meters/dump-00000.tsv", "3\t1.5"),
+    ]
+    converted = delimited.delimited_to_libsvm(_delimited(spark, rows))
+    delimited.write_per_file(converted, str(tmp_path / "out"))
+    folders = sorted(p.name for p in (tmp_path / "out").iterdir() if p.is_dir())
+    assert len(folders) == 3 and all(f.startswith("file_name=") for f in folders)
+    texts = sorted(r["value"] for r in spark.read.text(str(tmp_path / "out")).collect())
+    assert texts == ["1 1:2 2:3", "2 2:4", "3 1:1.5"]

@@ -197,6 +197,41 @@ def score_lines(lines_df: DataFrame, dataset: str, model: PipelineModel, kind: s
     )
 
 
+def export_lines(lines_df: DataFrame, dataset: str, kind: str, path: str, width: int | None = None) -> None:
+    """Write a dataset's valid lines of one kind as LIBSVM text files under ``path``;
+    with ``width``, only lines that fit it."""
+    parsed = libsvm.valid_lines(lines_df, dataset, kind)
+    if width is not None:
+        parsed = parsed.where(F.coalesce(F.array_max("indices"), F.lit(-1)) < F.lit(width))
+    libsvm.write_text(parsed.select(libsvm.to_text(parsed).alias("text")), path)
+
+
+def score_files(spark: SparkSession, path: str, model: PipelineModel) -> DataFrame:
+    """Score LIBSVM files read with Spark's LIBSVM source at the model's width.
+
+    Lines with a category value the model never saw are skipped. Each row
+    keeps its source file, the label as written, class probabilities, the
+    predicted index and the decoded label.
+    """
+    width = model_width(model)
+    for stage in model.stages:
+        if isinstance(stage, VectorIndexerModel):
+            stage.set(stage.handleInvalid, "skip")
+    rows = libsvm.read_files(spark, path, width).select(
+        F.input_file_name().alias("file"),
+        F.col("label").alias("line_label"),
+        F.col("features").alias("raw_features"),
+    )
+    scored = model.transform(rows)
+    return scored.select(
+        "file",
+        F.col("line_label").alias("label"),
+        vector_to_array("probability").alias("probability"),
+        F.col("prediction").cast("double").alias("prediction"),
+        "predicted_label",
+    )
+
+
 def fit_all_lines(lines_df: DataFrame, dataset: str, learner) -> DataFrame:
     """Fit ``learner`` on every valid line of the dataset's training files (no holdout)
     and return each line's label index, class probabilities and prediction."""
@@ -555,3 +590,12 @@ def libsvm_scoring_drift(spark: SparkSession, tables: str) -> DataFrame:
 def libsvm_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     return roundtrip_check(lines(spark, tables), storage.run_path(spark, "text", "libsvm_roundtrip"))
 
+
+
+def libsvm_file_score(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the tumour test lines as LIBSVM files and score the files with the saved
+    indexed-tree model, as a deployment that receives files would."""
+    model = recipe_model(spark, tables, "tumor", "indexed_tree")
+    path = storage.run_path(spark, "text", "libsvm_tumor_test")
+    export_lines(lines(spark, tables), "tumor", "test", path, model_width(model))
+    return score_files(spark, path, model)

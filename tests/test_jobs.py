@@ -273,3 +273,14 @@ def test_csv_roundtrip_keeps_every_value(spark, data_root):
     row = weather.weather_csv_roundtrip(spark, f"{data_root}/odd").first()
     assert row["rows"] == row["read_rows"] > 0
     assert row["changed_rows"] == 0
+
+
+def test_scoring_files_matches_scoring_rows(spark, tables):
+    from_files = libsvm.libsvm_file_score(spark, tables).collect()
+    from_rows = libsvm.libsvm_model_score(spark, tables).collect()
+
+    def key(r):
+        return (r["label"], tuple(round(p, 12) for p in r["probability"]), r["prediction"], r["predicted_label"])
+
+    assert sorted(map(key, from_files)) == sorted(map(key, from_rows))
+    assert all(r["file"] for r in from_files)

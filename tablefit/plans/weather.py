@@ -147,8 +147,10 @@ def fit_rain_model(raw: DataFrame, learner, model_path: str) -> PipelineModel:
     return model
 
 
-def _yes_index(model: PipelineModel) -> int:
-    return label_dictionary(model).index("Yes")
+def _yes_index(model: PipelineModel) -> int | None:
+    """Index of 'Yes' in the model's label dictionary; None when training saw no Yes."""
+    labels = label_dictionary(model)
+    return labels.index("Yes") if "Yes" in labels else None
 
 
 def train_rain_classifier(raw: DataFrame, learner, model_path: str) -> DataFrame:
@@ -160,7 +162,10 @@ def train_rain_classifier(raw: DataFrame, learner, model_path: str) -> DataFrame
         model = _fit_rain(rows, learner)
         save_model(model, model_path)
         scored = model.transform(rows.where(F.col("holdout")))
-        report = metrics.holdout_summary(scored, "label_index", "prediction", positive=float(_yes_index(model)))
+        yes = _yes_index(model)
+        report = metrics.holdout_summary(
+            scored, "label_index", "prediction", positive=float(-1 if yes is None else yes)
+        )
         return metrics.materialize(report)
     finally:
         rows.unpersist()
@@ -183,7 +188,7 @@ def score_rain(raw: DataFrame, model: PipelineModel, extra: tuple[str, ...] = ()
         "obs_id",
         *extra,
         F.col("prediction").cast("double").alias("prediction"),
-        F.get(vector_to_array("probability"), yes).alias("prob_yes"),
+        (F.lit(0.0) if yes is None else F.get(vector_to_array("probability"), yes)).alias("prob_yes"),
         "predicted_label",
         "actual",
     )

@@ -106,3 +106,17 @@ def forest_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     data = spark.read.parquet(_stage_data_path(model, model_path, RandomForestClassificationModel))
     nodes = data.select(F.col("treeID").cast("int").alias("tree_id"), "nodeData.*")
     return nodes.select("tree_id", *_node_columns())
+
+
+def feature_importances(spark: SparkSession, model: PipelineModel, names: list[str], model_name: str) -> DataFrame:
+    """Importance of each input feature in a fitted tree or forest, one row per feature.
+
+    Importances are the gain-weighted split counts Spark keeps with the
+    model, normalised to sum to 1; a feature never used scores 0.
+    """
+    for kind in (DecisionTreeClassificationModel, RandomForestClassificationModel):
+        if has_stage(model, kind):
+            values = find_stage(model, kind).featureImportances.toArray().tolist()
+            rows = [(model_name, i, n, float(v)) for i, (n, v) in enumerate(zip(names, values))]
+            return spark.createDataFrame(rows, "model string, position int, feature string, importance double")
+    raise ValueError("the model has no tree or forest stage")

@@ -27,6 +27,7 @@ from tablefit.operators.clean import complete, drop_null_rows, one_per_key
 from tablefit.operators.dedup import latest_per_key
 from tablefit.operators.features import assembler, fit_label_index, label_decoder, one_hot
 from tablefit.operators.models import (
+    feature_importances,
     find_stage,
     forest_nodes,
     label_dictionary,
@@ -710,3 +711,12 @@ def csv_roundtrip(raw: DataFrame, path: str) -> DataFrame:
 
 def weather_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     return csv_roundtrip(weather(spark, tables), storage.run_path(spark, "text", "weather_csv"))
+
+
+def weather_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
+    """Feature importances of the saved weather tree and forest, one row per model and feature."""
+    tree = weather_tree_model(spark, tables)
+    forest = _ensure_model(spark, tables, "weather_forest", weather_forest_train)
+    return feature_importances(spark, tree, FEATURES, "tree").unionByName(
+        feature_importances(spark, forest, FEATURES, "forest")
+    )

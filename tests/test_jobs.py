@@ -284,3 +284,27 @@ def test_scoring_files_matches_scoring_rows(spark, tables):
 
     assert sorted(map(key, from_files)) == sorted(map(key, from_rows))
     assert all(r["file"] for r in from_files)
+
+
+def test_feature_importances(spark, tables):
+    rows = weather.weather_feature_importance(spark, tables).collect()
+    for name in ("tree", "forest"):
+        part = [r for r in rows if r["model"] == name]
+        assert [r["feature"] for r in sorted(part, key=lambda r: r["position"])] == weather.FEATURES
+        assert all(r["importance"] >= 0 for r in part)
+        assert abs(sum(r["importance"] for r in part) - 1) < 1e-9
+    tree = {r["feature"]: r["importance"] for r in rows if r["model"] == "tree"}
+    assert max(tree, key=tree.get) == "risk_mm"
+
+
+def test_accuracy_agrees_with_spark_evaluator(spark, tables):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    model = libsvm.recipe_model(spark, tables, "heart", "indexed_tree")
+    rows, _ = libsvm.training_set(libsvm.lines(spark, tables), "heart")
+    scored = libsvm.holdout_scores(rows, model)
+    ours = libsvm.metrics.holdout_accuracy(scored).first()["accuracy"]
+    theirs = MulticlassClassificationEvaluator(
+        labelCol="label_index", predictionCol="prediction", metricName="accuracy"
+    ).evaluate(scored)
+    assert abs(ours - theirs) < 1e-12

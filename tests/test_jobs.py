@@ -308,3 +308,26 @@ def test_accuracy_agrees_with_spark_evaluator(spark, tables):
         labelCol="label_index", predictionCol="prediction", metricName="accuracy"
     ).evaluate(scored)
     assert abs(ours - theirs) < 1e-12
+
+
+def test_text_scores_ignore_letter_case(spark, tables):
+    model = text.text_model(spark, tables)
+    # Made-up documents: the same words in different letter case.
+    docs = spark.createDataFrame(
+        [(1, "Velushmun YANIXQUI loanlo", None), (2, "velushmun yanixqui LOANLO", None), (3, "", None), (4, "", None)],
+        "doc_id long, text string, label double",
+    )
+    rows = {r["doc_id"]: (r["probability"], r["prediction"]) for r in text.score_documents(docs, model).collect()}
+    assert rows[1] == rows[2] and rows[3] == rows[4]
+
+
+def test_copied_test_lines_score_like_their_training_twins(spark, tables):
+    model = libsvm.recipe_model(spark, tables, "tumor", "indexed_tree")
+    lines = libsvm.lines(spark, tables)
+    text_of = {r["line_id"]: r["line"] for r in lines.where("file_name like 'tumor/%'").collect()}
+    train = {text_of[r["line_id"]]: r for r in libsvm.score_lines(lines, "tumor", model, kind="train").collect()}
+    test = libsvm.score_lines(lines, "tumor", model, kind="test").collect()
+    twins = [(r, train[text_of[r["line_id"]]]) for r in test if text_of[r["line_id"]] in train]
+    assert twins
+    for a, b in twins:
+        assert (a["probability"], a["prediction"], a["predicted_label"]) == (b["probability"], b["prediction"], b["predicted_label"])

@@ -54,6 +54,21 @@ def lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, TABLE)
 
 
+def parsed_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid lines of every file, parsed once and kept as Parquet under the session's
+    checkpoint folder (per tables folder and code version).
+
+    Every LIBSVM job reads this columnar table instead of validating the text
+    again; the write also cuts the lineage back to the text. A folder left
+    without Spark's ``_SUCCESS`` marker by an interrupted write is rewritten.
+    """
+    path = storage.job_path(spark, "tables", "libsvm_valid_lines", tables)
+    with storage.path_lock(path):
+        if not storage.path_exists(spark, f"{path}/_SUCCESS"):
+            libsvm.valid_lines(lines(spark, tables)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- training sets
 
 
@@ -482,7 +497,7 @@ def _model_path(spark: SparkSession, dataset: str, recipe: str, tables: str) ->
 
 def _train_job(dataset: str, recipe: str):
     def job(spark: SparkSession, tables: str) -> DataFrame:
-        return train_recipe(lines(spark, tables), dataset, recipe, _model_path(spark, dataset, recipe, tables))
+        return train_recipe(parsed_lines(spark, tables), dataset, recipe, _model_path(spark, dataset, recipe, tables))
 
     return job
 
@@ -522,37 +537,37 @@ def libsvm_pca_logistic_train(spark: SparkSession, tables: str) -> DataFrame:
 
 def libsvm_model_score(spark: SparkSession, tables: str) -> DataFrame:
     model = recipe_model(spark, tables, "tumor", "indexed_tree")
-    return score_lines(lines(spark, tables), "tumor", model)
+    return score_lines(parsed_lines(spark, tables), "tumor", model)
 
 
 def libsvm_multiclass_confusion(spark: SparkSession, tables: str) -> DataFrame:
     model = recipe_model(spark, tables, "heart", "indexed_tree")
-    return multiclass_confusion(lines(spark, tables), "heart", model)
+    return multiclass_confusion(parsed_lines(spark, tables), "heart", model)
 
 
 def libsvm_recipe_matrix(spark: SparkSession, tables: str) -> DataFrame:
     root = storage.job_path(spark, "models", "libsvm_matrix", tables)
-    return recipe_accuracy_matrix(lines(spark, tables), root)
+    return recipe_accuracy_matrix(parsed_lines(spark, tables), root)
 
 
 def libsvm_decision_tree(spark: SparkSession, tables: str) -> DataFrame:
-    return fit_all_lines(lines(spark, tables), "tumor", learners.tree(max_depth=5, max_bins=32))
+    return fit_all_lines(parsed_lines(spark, tables), "tumor", learners.tree(max_depth=5, max_bins=32))
 
 
 def libsvm_random_forest(spark: SparkSession, tables: str) -> DataFrame:
-    return fit_all_lines(lines(spark, tables), "tumor", learners.forest(num_trees=10, max_depth=5, subset="sqrt"))
+    return fit_all_lines(parsed_lines(spark, tables), "tumor", learners.forest(num_trees=10, max_depth=5, subset="sqrt"))
 
 
 def libsvm_logistic_binary(spark: SparkSession, tables: str) -> DataFrame:
-    return fit_all_lines(lines(spark, tables), "tumor", learners.logistic(max_iter=10, tol=1e-6))
+    return fit_all_lines(parsed_lines(spark, tables), "tumor", learners.logistic(max_iter=10, tol=1e-6))
 
 
 def libsvm_logistic_multiclass(spark: SparkSession, tables: str) -> DataFrame:
-    return fit_all_lines(lines(spark, tables), "heart", learners.logistic(max_iter=10))
+    return fit_all_lines(parsed_lines(spark, tables), "heart", learners.logistic(max_iter=10))
 
 
 def libsvm_read(spark: SparkSession, tables: str) -> DataFrame:
-    return read_dataset(lines(spark, tables), "lung")
+    return read_dataset(parsed_lines(spark, tables), "lung")
 
 
 def libsvm_line_validation(spark: SparkSession, tables: str) -> DataFrame:
@@ -564,31 +579,31 @@ def libsvm_line_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def libsvm_vector_index(spark: SparkSession, tables: str) -> DataFrame:
-    return vector_index_lines(lines(spark, tables), "heart", 4)
+    return vector_index_lines(parsed_lines(spark, tables), "heart", 4)
 
 
 def libsvm_label_distribution(spark: SparkSession, tables: str) -> DataFrame:
-    return label_distribution(lines(spark, tables))
+    return label_distribution(parsed_lines(spark, tables))
 
 
 def libsvm_slot_profile(spark: SparkSession, tables: str) -> DataFrame:
-    return slot_category_profile(lines(spark, tables))
+    return slot_category_profile(parsed_lines(spark, tables))
 
 
 def libsvm_approx_cardinality(spark: SparkSession, tables: str) -> DataFrame:
-    return approx_slot_cardinality(lines(spark, tables))
+    return approx_slot_cardinality(parsed_lines(spark, tables))
 
 
 def libsvm_train_test_overlap(spark: SparkSession, tables: str) -> DataFrame:
-    return train_test_overlap(lines(spark, tables))
+    return train_test_overlap(parsed_lines(spark, tables))
 
 
 def libsvm_scoring_drift(spark: SparkSession, tables: str) -> DataFrame:
-    return scoring_input_drift(lines(spark, tables), "heart", 4)
+    return scoring_input_drift(parsed_lines(spark, tables), "heart", 4)
 
 
 def libsvm_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
-    return roundtrip_check(lines(spark, tables), storage.run_path(spark, "text", "libsvm_roundtrip"))
+    return roundtrip_check(parsed_lines(spark, tables), storage.run_path(spark, "text", "libsvm_roundtrip"))
 
 
 
@@ -597,5 +612,5 @@ def libsvm_file_score(spark: SparkSession, tables: str) -> DataFrame:
     indexed-tree model, as a deployment that receives files would."""
     model = recipe_model(spark, tables, "tumor", "indexed_tree")
     path = storage.run_path(spark, "text", "libsvm_tumor_test")
-    export_lines(lines(spark, tables), "tumor", "test", path, model_width(model))
+    export_lines(parsed_lines(spark, tables), "tumor", "test", path, model_width(model))
     return score_files(spark, path, model)

@@ -35,6 +35,8 @@ INDEX = r"^[0-9]+$"
 WELL_FORMED = f"^{NUMBER_BODY}([ \t]+[0-9]+:{NUMBER_BODY})*$"
 
 REASONS = ("empty", "bad_label", "bad_token", "bad_index", "bad_value", "unordered")
+# Columns of parsed valid lines.
+PARSED_COLUMNS = ("line_id", "file_name", "dataset", "kind", "label", "indices", "values")
 
 
 def dataset_of(file_name: Column | str) -> Column:
@@ -125,10 +127,14 @@ def valid_lines(lines: DataFrame, dataset: str | None = None, kind: str | None =
     restriction is a prefix filter on ``file_name`` that reaches the Parquet
     scan. Validity is tested directly (well-formed text, then indices of at
     least 1 in increasing order), so no reason is computed for valid lines.
+    Input that is already parsed (it has ``indices``) is only filtered.
     """
     if dataset is not None:
         prefix = f"{dataset}/{kind}-" if kind else f"{dataset}/"
         lines = lines.where(F.col("file_name").startswith(prefix))
+    if "indices" in lines.columns:
+        # Already parsed (a stored table of valid lines): only select.
+        return lines.select(*PARSED_COLUMNS)
     rows = lines.select("line_id", "file_name", _trimmed(F.col("line")).alias("_t"))
     rows = rows.where(F.col("_t").rlike(WELL_FORMED))
     idx = F.transform(F.regexp_extract_all(F.col("_t"), F.lit("[ \t]([0-9]+):"), 1), lambda s: s.try_cast("int"))

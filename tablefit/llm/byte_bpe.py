@@ -28,7 +28,7 @@ from tablefit.sources.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = regex.compile(SPLIT)
 #: Characters encoded at a time, and words whose ids a worker remembers: both bound its memory.
-BLOCK, REMEMBERED = 1_000_000, 500_000
+BLOCK, REMEMBERED = 1_000_000, 250_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -108,24 +108,34 @@ class BytePairEncoder:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece that is no token: the pair with the lowest rank is merged first, the leftmost of equals."""
-        rank, n = self.ranks.get, len(piece)
-        end = list(range(1, n + 1))  # of the part that starts here; 0 once it belongs to the part before
-        before = list(range(-1, n - 1))
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
+        rank_of, n = self.ranks.get, len(piece)
+        after, before = list(range(1, n + 2)), list(range(-1, n))  # starts of the next part and of the one before
+        pair = [rank_of(piece[i : i + 2], -1) for i in range(n)]  # rank of each part joined with the next
+        pair[-1] = -1
+        heap = [r << 32 | i for i, r in enumerate(pair) if r >= 0]
         heapq.heapify(heap)
         while heap:
-            _, i, j = heapq.heappop(heap)
-            middle = end[i]
-            if not middle or middle >= n or end[middle] != j:
+            first = heapq.heappop(heap)
+            i = first & 0xFFFFFFFF
+            if pair[i] != first >> 32:
                 continue
-            end[i], end[middle] = j, 0
+            middle = after[i]
+            after[i] = j = after[middle]
+            pair[i] = pair[middle] = -1
             if j < n:
                 before[j] = i
-                if (r := rank(piece[i : end[j]])) is not None:
-                    heapq.heappush(heap, (r, i, end[j]))
-            if (k := before[i]) >= 0 and (r := rank(piece[k:j])) is not None:
-                heapq.heappush(heap, (r, k, j))
-        return [self.ranks[piece[i:j]] for i, j in enumerate(end) if j]
+                if (r := rank_of(piece[i : after[j]])) is not None:
+                    pair[i] = r
+                    heapq.heappush(heap, r << 32 | i)
+            if (k := before[i]) >= 0:
+                pair[k] = r = rank_of(piece[k:j], -1)
+                if r >= 0:
+                    heapq.heappush(heap, r << 32 | k)
+        ids, i = [], 0
+        while i < n:
+            ids.append(self.ranks[piece[i : after[i]]])
+            i = after[i]
+        return ids
 
     def learn(self, pieces: set[str]) -> None:
         """Remember the ids of ``pieces``."""

@@ -141,10 +141,14 @@ def copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     return result.select(*columns, "copies", F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("_")).drop("_")
 
 
+def word_size() -> Column:
+    """Words in the column ``text``; a null text has none."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def word_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size in words of each document; a null text has none."""
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select("doc_id", "source", size.alias("size"))
+    """doc_id, source and size in words of each document."""
+    return docs.select("doc_id", "source", word_size().alias("size"))
 
 
 def weighted_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ no model library.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -58,13 +59,13 @@ class Rule:
     ranges: tuple[tuple[str, float, float], ...]
     weight: float = 0.0
 
-    def holds(self) -> Column:
+    def holds(self, statistic: Callable[[str], Column] = F.col) -> Column:
         result = F.lit(True)
         for name, above, up_to in self.ranges:
             if above > -math.inf:
-                result &= F.col(name) > above
+                result &= statistic(name) > above
             if up_to < math.inf:
-                result &= F.col(name) <= up_to
+                result &= statistic(name) <= up_to
         return result
 
 
@@ -73,11 +74,11 @@ class RuleEnsemble:
     intercept: float
     rules: tuple[Rule, ...]
 
-    def score(self) -> Column:
-        """Probability of good quality, as an expression over the columns STATISTICS."""
+    def score(self, statistic: Callable[[str], Column] = F.col) -> Column:
+        """Probability of good quality, as an expression over STATISTICS, by default columns of those names."""
         total = F.lit(self.intercept)
         for rule in self.rules:
-            total += F.when(rule.holds(), rule.weight).otherwise(0.0)
+            total += F.when(rule.holds(statistic), rule.weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
 
@@ -130,6 +131,10 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int
     )
 
 
+def _known(labels: DataFrame) -> DataFrame:
+    return labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out and score of ``docs`` (doc_id, text), learned from ``labels`` (doc_id, quality).
 
@@ -139,11 +144,17 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     held_out = F.coalesce((F.crc32(F.col("doc_id").cast("string")) % 4) == 2, F.lit(False))
     measured = docs.select("doc_id", held_out.alias("held_out"), text_statistics(F.col("text")).alias("s"))
     statistics = stored(measured.select("doc_id", "held_out", "s.*"), "text-statistics")
-    known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    model = fit(statistics.where(~F.col("held_out")).join(known, "doc_id"))
+    model = fit(statistics.where(~F.col("held_out")).join(_known(labels), "doc_id"))
     return statistics.select("doc_id", "held_out", model.score().alias("score"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose score, learned from all ``labels`` (doc_id, quality), is at least ``least``."""
+    measured = docs.select("doc_id", text_statistics(F.col("text")).alias("s")).join(_known(labels), "doc_id")
+    model = fit(stored(measured.select("doc_id", "quality", "s.*"), "labelled-statistics"))
+    return docs.where(let(text_statistics(F.col("text")), lambda s: model.score(lambda name: s[name])) >= least)
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document, and whether it is at least 0.7."""
     scored = score_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))

@@ -28,7 +28,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the smallest doc_id of each group of similar documents. Rows without a doc_id stay."""
     groups = similar_documents.similar_groups(docs.select("doc_id", "text"))
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = groups.where("component_id < doc_id").select("doc_id").hint("merge")  # too many to broadcast
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

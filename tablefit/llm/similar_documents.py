@@ -194,7 +194,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     families = families.union(families.select("component", "component").distinct())
     sizes = families.groupBy("component").agg(F.count("*").alias("group_size"))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("node"), F.col("text").alias("content"))
-    relatives = families.join(sizes, "component").join(texts, "node")
+    # The ids grow with the table, so they are never broadcast.
+    relatives = families.join(sizes, "component").hint("merge").join(texts, "node")
     relatives = relatives.select(F.col("component").alias("group"), "group_size", F.col("node").alias("id"), "content")
     linked = components(link_groups(stored(relatives, "families"), shingles, share_shingles))
     return (

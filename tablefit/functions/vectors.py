@@ -34,8 +34,8 @@ def format_number(x: Column | str) -> Column:
     Whole numbers print without a fraction, so labels read ``2`` rather than ``2.0``.
     """
     c = _col(x).cast("double")
-    as_long = c.cast("long")
-    whole = (c == as_long.cast("double")) & (F.abs(c) < F.lit(1e15))
+    as_long = c.try_cast("long")
+    whole = (c == as_long.cast("double")) & (F.abs(c) < F.lit(1e15)) & (c.cast("string") != "-0.0")
     return F.when(whole, as_long.cast("string")).otherwise(c.cast("string"))
 
 

@@ -36,7 +36,7 @@ from tablefit.operators import learners, metrics
 from tablefit.operators.features import fit_label_index, label_decoder, pca, vector_indexer
 from tablefit.operators.models import load_model, model_width, save_model
 from tablefit.sources import libsvm
-from tablefit.sources.tables import read_table
+from tablefit.sources.tables import read_table, table_path
 
 TABLE = "libsvm_lines"
 RECIPES = ("indexed_tree", "indexed_forest", "indexed_logistic", "pca_tree", "pca_forest", "pca_logistic")
@@ -56,13 +56,14 @@ def lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def parsed_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Valid lines of every file, parsed once and kept as Parquet under the session's
-    checkpoint folder (per tables folder and code version).
+    checkpoint folder (per state of the table's files and code version).
 
     Every LIBSVM job reads this columnar table instead of validating the text
     again; the write also cuts the lineage back to the text. A folder left
     without Spark's ``_SUCCESS`` marker by an interrupted write is rewritten.
     """
-    path = storage.job_path(spark, "tables", "libsvm_valid_lines", tables)
+    source = storage.input_state(spark, table_path(tables, TABLE))
+    path = storage.job_path(spark, "tables", "libsvm_valid_lines", source)
     with storage.path_lock(path):
         if not storage.path_exists(spark, f"{path}/_SUCCESS"):
             libsvm.valid_lines(lines(spark, tables)).write.mode("overwrite").parquet(path)

@@ -31,8 +31,9 @@ NUMBER_BODY = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 NUMBER = f"^{NUMBER_BODY}$"
 INDEX = r"^[0-9]+$"
 # A whole well-formed line after trimming: a number, then index:number tokens
-# separated by runs of spaces or tabs.
-WELL_FORMED = f"^{NUMBER_BODY}([ \t]+[0-9]+:{NUMBER_BODY})*$"
+# separated by runs of spaces or tabs. The possessive repeat keeps lines of any width
+# from filling the matcher's stack.
+WELL_FORMED = f"^{NUMBER_BODY}([ \t]+[0-9]+:{NUMBER_BODY})*+$"
 
 REASONS = ("empty", "bad_label", "bad_token", "bad_index", "bad_value", "unordered")
 # Columns of parsed valid lines.

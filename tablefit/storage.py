@@ -80,6 +80,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files at ``path``, as a digest that changes with the data."""
+    fs, jpath = _hadoop_path(spark, path)
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_path(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     fs, jpath = _hadoop_path(spark, path)

@@ -29,8 +29,13 @@ UPSERT_COLUMNS = [
 
 
 def _source(spark: SparkSession, tables: str, name: str):
-    """The tables folder as a stream source for one table's files, and the table schema."""
-    return tables, f"{name}.parquet", spark.read.parquet(table_path(tables, name)).schema
+    """Folder and file filter that make one table a stream source, and the table's schema.
+
+    A table is a folder of files, or a single file in the tables folder.
+    """
+    path = table_path(tables, name)
+    schema = spark.read.parquet(path).schema
+    return (path, None, schema) if storage.is_folder(spark, path) else (tables, f"{name}.parquet", schema)
 
 
 def libsvm_stream_convert(spark: SparkSession, tables: str) -> DataFrame:

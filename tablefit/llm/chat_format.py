@@ -44,24 +44,26 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     reach = linked.join(known, ["tree", "up"], "left").select(
         "tree", "node", F.when(F.col("exists"), F.col("up")).alias("up"), "total"
     )
-    jumps, open_before = [], None
-    while True:
-        # up is the ancestor 2^k messages above, total the sum of scores below it.
-        reach = stored(reach, "reply-reach")
-        still_open = reach.where(F.col("up").isNotNull()).count()
-        if still_open == 0 or still_open == open_before:
-            break
-        jumps.append(reach.where(F.col("up").isNotNull()).select("tree", "node", "up"))
-        open_before = still_open
-        above = reach.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
-        reach = reach.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")
+    # up is the ancestor 2^k messages above, total the sum of scores below it. Messages
+    # whose root is found need no further joins; they only answer for those below them.
+    reach = stored(reach, "reply-reach")
+    rooted, climbing = reach.where(F.col("up").isNull()), reach.where(F.col("up").isNotNull())
+    jumps, left, left_before = [], climbing.count(), None
+    while left and left != left_before:
+        jumps.append(climbing.select("tree", "node", "up"))
+        above = rooted.unionByName(climbing).select(
+            "tree", F.col("node").alias("up"), F.col("up").alias("next"), F.coalesce("total", F.lit(0.0)).alias("more")
+        )
+        reach = climbing.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total")
         )
+        reach = stored(reach, "reply-reach")
+        rooted, climbing = rooted.unionByName(reach.where(F.col("up").isNull())), reach.where(F.col("up").isNotNull())
+        left_before, left = left, climbing.count()
     parents = messages.select("tree", F.col("parent").alias("node")).distinct()
     best = Window.partitionBy("tree").orderBy(F.col("total").desc(), "node")
     path = (
-        reach.where(F.col("up").isNull())
-        .join(parents, ["tree", "node"], "left_anti")
+        rooted.join(parents, ["tree", "node"], "left_anti")
         .withColumn("place", F.row_number().over(best))
         .where(F.col("place") <= branches)
         .select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("depth"))

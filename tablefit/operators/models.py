@@ -11,13 +11,25 @@ from pyspark.ml.feature import PCAModel, StringIndexerModel, VectorIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit import storage
+
+
+#: File that is written into a model's folder last; a model without it was not saved to the end.
+SAVED = "_SAVED"
+
 
 def save_model(model: PipelineModel, path: str) -> str:
     """Save a fitted pipeline to ``path``, replacing what is there."""
     model.write().overwrite().save(path)
+    storage.create_marker(SparkSession.active(), f"{path}/{SAVED}")
     return path
 
 
+def model_saved(spark: SparkSession, path: str) -> bool:
+    """True when ``save_model`` finished at ``path``."""
+    return storage.path_exists(spark, f"{path}/{SAVED}")
+
+
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Load a fitted pipeline with the given session."""
     return PipelineModel.read().session(spark).load(path)

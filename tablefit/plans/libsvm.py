@@ -34,7 +34,7 @@ from tablefit.functions.split import holdout_flag
 from tablefit.functions.vectors import dense_from_pairs
 from tablefit.operators import learners, metrics
 from tablefit.operators.features import fit_label_index, label_decoder, pca, vector_indexer
-from tablefit.operators.models import load_model, model_width, save_model
+from tablefit.operators.models import load_model, model_saved, model_width, save_model
 from tablefit.sources import libsvm
 from tablefit.sources.tables import read_table, table_path
 
@@ -507,7 +507,7 @@ def recipe_model(spark: SparkSession, tables: str, dataset: str, recipe: str) ->
     """The saved model of a recipe on a dataset, trained first when it is not there yet."""
     path = _model_path(spark, dataset, recipe, tables)
     with storage.path_lock(path):
-        if not storage.path_exists(spark, f"{path}/metadata"):
+        if not model_saved(spark, path):
             _train_job(dataset, recipe)(spark, tables).collect()
         return load_model(spark, path)
 

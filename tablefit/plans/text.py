@@ -21,7 +21,7 @@ from tablefit import storage
 from tablefit.functions.text import WHITESPACE, lower_non_null
 from tablefit.operators import metrics
 from tablefit.operators.clean import one_per_key
-from tablefit.operators.models import load_model, load_pipeline, save_model, save_pipeline
+from tablefit.operators.models import load_model, load_pipeline, model_saved, save_model, save_pipeline
 from tablefit.operators.profile import copy_groups
 from tablefit.sources.tables import read_table
 
@@ -174,7 +174,7 @@ def text_model(spark: SparkSession, tables: str) -> PipelineModel:
     """The saved text classifier, trained first when it is not there yet."""
     _, model_path = _paths(spark, tables)
     with storage.path_lock(model_path):
-        if not storage.path_exists(spark, f"{model_path}/metadata"):
+        if not model_saved(spark, model_path):
             text_logistic_train(spark, tables).collect()
         return load_model(spark, model_path)
 

@@ -32,6 +32,7 @@ from tablefit.operators.models import (
     forest_nodes,
     label_dictionary,
     load_model,
+    model_saved,
     save_model,
     tree_nodes,
 )
@@ -462,7 +463,7 @@ def _model_path(spark: SparkSession, name: str, tables: str) -> str:
 def _ensure_model(spark: SparkSession, tables: str, name: str, train) -> PipelineModel:
     path = _model_path(spark, name, tables)
     with storage.path_lock(path):
-        if not storage.path_exists(spark, f"{path}/metadata"):
+        if not model_saved(spark, path):
             train(spark, tables).collect()
         return load_model(spark, path)
 

@@ -80,6 +80,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``."""
+    fs, jpath = _hadoop_path(spark, path)
+    fs.create(jpath, True).close()
+
+
 def input_state(spark: SparkSession, path: str) -> str:
     """Names, sizes and times of the files at ``path``, as a digest that changes with the data."""
     fs, jpath = _hadoop_path(spark, path)

@@ -76,6 +76,6 @@ def weather_stream_daily_accuracy(spark: SparkSession, tables: str) -> DataFrame
     source, glob, schema = _source(spark, tables, "weather_obs")
     out = storage.run_path(spark, "streams", "weather_daily_accuracy")
     result = observations.daily_accuracy_stream(
-        spark, source, schema, model, f"{out}/table", f"{out}/_checkpoint", file_glob=glob
+        spark, source, schema, model, f"{out}/rows", f"{out}/_checkpoint", file_glob=glob
     )
     return result.select("day", "rows", "correct", F.col("accuracy").cast("double"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
 from tablefit.functions.text import yes_no
 from tablefit.operators.clean import complete
@@ -15,8 +15,13 @@ from tablefit.operators.dedup import latest_per_key
 from tablefit.plans import weather as weather_plan
 from tablefit.sources.keyed_table import SnapshotTable
 from tablefit.storage import list_dirs
+from tablefit.streaming.scoring import score_stream, scored_rows
 from tablefit.streaming.sinks import BATCH_DIR, read_stream, run_until_caught_up
 
+JUDGED_ROWS = StructType(
+    [StructField("obs_id", LongType()), StructField("day", DateType()), StructField("right", BooleanType())]
+)
+
 
 def upsert_stream(
     spark: SparkSession,
@@ -88,57 +93,35 @@ def daily_accuracy_stream(
     source: str,
     schema: StructType,
     model: PipelineModel,
-    table_path: str,
+    out: str,
     checkpoint: str,
     late_days: int = 2,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> DataFrame:
-    """Running accuracy of a saved rain model per observation day.
+    """Accuracy of a saved rain model per observation day, over everything read so far.
 
     Rows delivered ``late_days`` or more days after their day (at or after
     midnight of day + late_days + 1) are dropped before anything else, so a
-    late row never changes a day. Copies of an observation are dropped with
-    a watermark on the arrival time: deliveries come in arrival order, so
-    the state holds only the last few days of ids. Per-day totals are a
-    streaming aggregate whose updated days are merged into a small keyed
-    table after every batch.
+    late row never changes a day. Each batch writes whether its rows were
+    predicted right, under its own folder in ``out``. The report keeps one row
+    per observation and counts by day, so it is the same in whatever order
+    rows arrive and however far apart their copies do.
     """
-    stream = read_stream(spark, source, schema, max_files_per_trigger, file_glob)
-    rows = (
-        stream.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
-        .withColumn("day", weather_plan.parse_day("obs_date"))
-        .where(F.col("day").isNotNull())
-        .where(F.col("loaded_at") < F.col("day").cast("timestamp") + F.expr(f"INTERVAL {late_days + 1} DAYS"))
-        .withWatermark("loaded_at", f"{late_days + 1} days")
-        .dropDuplicatesWithinWatermark(["obs_id"])
-        .withColumn("rain", yes_no("rain_tomorrow"))
-    )
-    rows = rows.where(F.col("rain").isNotNull() & complete(rows, weather_plan.FEATURES))
-    scored = model.transform(rows)
-    per_day = scored.groupBy("day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("label_index") == F.col("prediction")).alias("correct"),
-    )
-    table = SnapshotTable(spark, table_path)
-    layout = StructType(
-        [
-            StructField("day", DateType()),
-            StructField("rows", LongType()),
-            StructField("correct", LongType()),
-            StructField("batch", LongType()),
-        ]
-    )
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        previous = table.latest_version(before=batch_id)
-        if previous is not None:
-            updates = table.read(layout, before=batch_id).unionByName(updates)
-        table.write(latest_per_key(updates, ["day"], ["batch"]), batch_id)
-
-    run_until_caught_up(per_day.writeStream.outputMode("update").foreachBatch(each), checkpoint)
-    result = table.read(layout)
-    return result.select(
-        "day", "rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy")
+    def judged(batch: DataFrame) -> DataFrame:
+        rows = (
+            batch.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+            .withColumn("day", weather_plan.parse_day("obs_date"))
+            .where(F.col("loaded_at") < F.col("day").cast("timestamp") + F.expr(f"INTERVAL {late_days + 1} DAYS"))
+            .withColumn("rain", yes_no("rain_tomorrow"))
+        )
+        rows = rows.where(F.col("rain").isNotNull() & complete(rows, weather_plan.FEATURES))
+        right = F.col("label_index") == F.col("prediction")
+        return model.transform(rows).select("obs_id", "day", right.alias("right"))
+
+    score_stream(spark, source, schema, judged, out, checkpoint, max_files_per_trigger, file_glob)
+    per_day = scored_rows(spark, out, JUDGED_ROWS, "obs_id").groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("right").alias("correct")
     )
+    return per_day.withColumn("accuracy", F.col("correct") / F.col("rows"))

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from tablefit.operators import learners
 from tablefit.operators.features import assembler, vector_indexer
-from tablefit.operators.models import find_stage, load_model, save_model, tree_nodes
+from tablefit.operators.models import find_stage, load_model, model_saved, save_model, tree_nodes
 from tablefit.plans import sensors
 
 
@@ -91,6 +91,9 @@ def test_tree_predictions_follow_the_node_table(spark, scratch):
 
     scored = model.transform(df).select("a", "b", "c", "prediction").collect()
     assert all(walk([r["a"], r["b"], r["c"]]) == r["prediction"] for r in scored)
+    assert model_saved(spark, scratch)
+    model.write().save(f"{scratch}/cut-off")  # a save that stopped before its last step
+    assert not model_saved(spark, f"{scratch}/cut-off")
     reloaded = load_model(spark, scratch)
     again = reloaded.transform(df).select("prediction").collect()
     assert [r["prediction"] for r in again] == [r["prediction"] for r in scored]

@@ -137,13 +137,17 @@ def test_upsert_stream_equals_batch_table_in_any_arrival_order(spark, data_root,
     assert _rows(result, cols) == _rows(expected, cols)
 
 
-def test_daily_accuracy_ignores_late_rows(spark, data_root, tmp_path):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_daily_accuracy_ignores_late_rows_in_any_order(spark, data_root, tmp_path, newest_first):
     tables = f"{data_root}/sf0.01"
     model = weather_plan.weather_tree_model(spark, tables)
     src = f"{tables}/weather_obs.parquet"
     landing = tmp_path / "landing"
     landing.mkdir()
     _split_table(src, str(landing), 2)
+    files = sorted(landing.glob("*.parquet"), reverse=newest_first)
+    for at, file in enumerate(files):
+        os.utime(file, (1_700_000_000 + at, 1_700_000_000 + at))  # the order in which the stream reads them
     schema = spark.read.parquet(src).schema
     result = observations.daily_accuracy_stream(
         spark, str(landing), schema, model, str(tmp_path / "t"), str(tmp_path / "c"), max_files_per_trigger=1
@@ -152,7 +156,8 @@ def test_daily_accuracy_ignores_late_rows(spark, data_root, tmp_path):
     raw = raw.drop_duplicates("obs_id")
     got = {r["day"].isoformat(): (r["rows"], r["correct"]) for r in result.collect()}
     assert sum(v[0] for v in got.values()) > 0
-    assert all(0 <= c <= n for n, c in got.values())
+    scored = weather_plan.score_rain(read_table(spark, tables, "weather_obs"), model).select("obs_id", "predicted_label")
+    predicted = dict(scored.distinct().collect())
     # Brute force the kept-row count per day from the raw table.
     import pandas as pd
 
@@ -165,3 +170,6 @@ def test_daily_accuracy_ignores_late_rows(spark, data_root, tmp_path):
         ok &= raw[c].notna()
     counts = day[ok].dt.date.astype(str).value_counts().to_dict()
     assert {d: v[0] for d, v in got.items()} == counts
+    right = ok & (raw["obs_id"].map(predicted).str.strip().str.lower() == label)
+    hits = day[right].dt.date.astype(str).value_counts().to_dict()
+    assert {d: v[1] for d, v in got.items()} == {d: hits.get(d, 0) for d in counts}

@@ -27,7 +27,7 @@ from tablefit.sources.tables import read_table
 #: character always starts a piece, so texts can be cut there first.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = regex.compile(SPLIT)
-#: Characters encoded at a time, and words whose ids a worker remembers: both bound its memory.
+#: Characters encoded at a time, and pieces in each of a worker's two memories of ids: both bound what it holds.
 BLOCK, REMEMBERED = 1_000_000, 250_000
 
 
@@ -103,15 +103,14 @@ class BytePairEncoder:
         self.ranks, self.tokens, self.ids = ranks, list(ranks), list(ranks.values())
         self.bytes_of = {i: token for token, i in ranks.items()}
         self.whole = TokenHash(self.tokens)
-        self.pieces: dict[str, bytes] = {}  # ids of pieces, and of words after a space, as 32-bit numbers
-        self.words: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}  # ids of pieces, as 32-bit numbers
+        self.older: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece that is no token: the pair with the lowest rank is merged first, the leftmost of equals."""
         rank_of, n = self.ranks.get, len(piece)
         after, before = list(range(1, n + 2)), list(range(-1, n))  # starts of the next part and of the one before
-        pair = [rank_of(piece[i : i + 2], -1) for i in range(n)]  # rank of each part joined with the next
-        pair[-1] = -1
+        pair = [rank_of(piece[i : i + 2], -1) for i in range(n - 1)] + [-1]  # rank of each part joined with the next
         heap = [r << 32 | i for i, r in enumerate(pair) if r >= 0]
         heapq.heapify(heap)
         while heap:
@@ -138,29 +137,24 @@ class BytePairEncoder:
         return ids
 
     def learn(self, pieces: set[str]) -> None:
-        """Remember the ids of ``pieces``."""
-        if new := list(pieces.difference(self.pieces)):
-            raw = [x.encode("utf-8", "surrogatepass") for x in new]
-            for text, piece, at in zip(new, raw, self.whole.places(raw).tolist(), strict=True):
+        """Put the ids of ``pieces`` into the recent memory, from the older one where it has them.
+
+        A full memory becomes the older one, so frequent pieces stay known.
+        """
+        if len(self.recent) > REMEMBERED:
+            self.recent, self.older = {}, self.recent
+        new = pieces.difference(self.recent)
+        self.recent.update({x: self.older[x] for x in new if x in self.older})
+        if unknown := list(new.difference(self.recent)):
+            raw = [x.encode("utf-8", "surrogatepass") for x in unknown]
+            for text, piece, at in zip(unknown, raw, self.whole.places(raw).tolist(), strict=True):
                 ids = (self.ids[at],) if self.tokens[at] == piece else self.merge(piece)
-                self.pieces[text] = array("i", ids).tobytes()
+                self.recent[text] = array("i", ids).tobytes()
 
     def encode_block(self, text: str) -> bytes:
-        """Ids of a text, looked up word by word where single spaces separate its words."""
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        first, *words = text.split(" ")
-        new = set(words).difference(self.words)
-        if any(not word or word[0].isspace() for word in new):
-            first, words, new = text, [], ()
-        first_pieces = PIECES.findall(first)
-        new_pieces = [PIECES.findall(" " + word) for word in new]
-        self.learn(set(first_pieces).union(*new_pieces))
-        ids_of = self.pieces.__getitem__
-        self.words.update(zip(new, (b"".join(map(ids_of, x)) for x in new_pieces), strict=True))
-        return b"".join(map(ids_of, first_pieces)) + b"".join(map(self.words.__getitem__, words))
+        pieces = PIECES.findall(text)
+        self.learn(set(pieces))
+        return b"".join(map(self.recent.__getitem__, pieces))
 
     def blocks(self, text: str) -> Iterator[str]:
         """Parts of about BLOCK characters that start with a space before a visible character."""
@@ -180,7 +174,10 @@ class BytePairEncoder:
 class SparkTokenizer:
     """Column functions of an encoder; the vocabulary, whose size is fixed, goes to each executor once."""
 
-    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
+    def __init__(self, spark: SparkSession, tokenizer_dir: str | None = None):
+        """``tokenizer_dir`` holds the rank file; it defaults to the TOKENIZER_DIR environment variable."""
+        folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+        ranks = load_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
         shared = spark.sparkContext.broadcast(BytePairEncoder(ranks))
 
         @F.pandas_udf("array<int>")
@@ -191,7 +188,12 @@ class SparkTokenizer:
         def decode(ids: pd.Series) -> pd.Series:
             return ids.map(lambda x: None if x is None else shared.value.decode(x.tolist()))
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("token_ids array<int>, decoded binary")
+        def round_trip(texts: pd.Series) -> pd.DataFrame:
+            ids = texts.map(shared.value.encode)
+            return pd.DataFrame({"token_ids": ids, "decoded": ids.map(lambda x: shared.value.decode(x.tolist()))})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Token ids of ``text``; a null text has none."""
@@ -201,17 +203,16 @@ class SparkTokenizer:
         """The bytes that ``ids`` stand for."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the token_ids of ``text`` and the bytes decoded from them, made by one Python worker."""
+        return self._round_trip(F.coalesce(text, F.lit("")))
 
-def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add token_ids and, decoded from them again, decoded to ``docs`` (text, ...).
 
-    ``tokenizer_dir`` holds the rank file; it defaults to the TOKENIZER_DIR
-    environment variable.
-    """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    tokenizer = SparkTokenizer(docs.sparkSession, load_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken")))
-    with_ids = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
-    return with_ids.withColumn("decoded", tokenizer.decode(F.col("token_ids")))
+def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Add token_ids and, decoded from them again, decoded to ``docs`` (text, ...); columns of these names are replaced."""
+    both = SparkTokenizer(docs.sparkSession, tokenizer_dir).round_trip(F.col("text"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("token_ids", "decoded")]
+    return docs.select(*kept, both.alias("_tokens")).select(*kept, "_tokens.token_ids", "_tokens.decoded")
 
 
 def token_digests(docs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 
 from tablefit.llm import byte_bpe
-from tablefit.llm.byte_bpe import SPLIT, BytePairEncoder, TokenHash, encoded, load_ranks
+from tablefit.llm.byte_bpe import SPLIT, BytePairEncoder, SparkTokenizer, TokenHash, encoded, load_ranks
 
 TEXTS = [
     "", " ", "Hello world, it's 2024!\n\n  Two  spaces\t\ttabs ", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa" * 40,
@@ -28,9 +28,10 @@ def test_perfect_hash_gives_every_token_its_own_place():
     assert TokenHash([b"a"]).places([b"a", b"b"]).tolist() == [0, 0]
 
 
-@pytest.mark.parametrize("block", [7, 1_000_000])
-def test_ids_equal_tiktoken(block, monkeypatch):
+@pytest.mark.parametrize(("block", "remembered"), [(7, 3), (1_000_000, 250_000)])
+def test_ids_equal_tiktoken(block, remembered, monkeypatch):
     monkeypatch.setattr(byte_bpe, "BLOCK", block)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", remembered)
     vocabulary = ranks()
     theirs = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
     ours = BytePairEncoder(vocabulary)
@@ -45,6 +46,12 @@ def test_ids_equal_tiktoken(block, monkeypatch):
 
 def test_columns_round_trip(spark):
     rows = [(i, t, "kept") for i, t in enumerate([*TEXTS, None])]
-    got = encoded(spark.createDataFrame(rows, "doc_id long, text string, decoded_before string")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, decoded_before string")
+    got = encoded(docs).collect()
+    tokenizer = SparkTokenizer(spark)
+    apart = docs.select("doc_id", tokenizer.encode(docs.text).alias("ids")).withColumn("bytes", tokenizer.decode("ids"))
+    assert {(r.doc_id, tuple(r.ids), bytes(r.bytes)) for r in apart.collect()} == {
+        (r.doc_id, tuple(r.token_ids), bytes(r.decoded)) for r in got
+    }
     assert all(bytes(r.decoded).decode() == (r.text or "") and r.decoded_before == "kept" for r in got)
     assert len(got) == len(rows)

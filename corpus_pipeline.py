@@ -45,7 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document."""
-    return byte_bpe.encoded(docs).select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
+    ids = byte_bpe.SparkTokenizer(spark).encode(F.col("text"))
+    tokens = docs.select("doc_id", "lang", "source", ids.alias("token_ids"))
+    return tokens.withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

@@ -16,10 +16,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefit.sources.tables import read_table
 
@@ -29,6 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECES = regex.compile(SPLIT)
 #: Characters encoded at a time, and pieces in each of a worker's two memories of ids: both bound what it holds.
 BLOCK, REMEMBERED = 1_000_000, 250_000
+#: Rows whose results a worker returns at a time.
+ROWS = 200
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -188,12 +192,7 @@ class SparkTokenizer:
         def decode(ids: pd.Series) -> pd.Series:
             return ids.map(lambda x: None if x is None else shared.value.decode(x.tolist()))
 
-        @F.pandas_udf("token_ids array<int>, decoded binary")
-        def round_trip(texts: pd.Series) -> pd.DataFrame:
-            ids = texts.map(shared.value.encode)
-            return pd.DataFrame({"token_ids": ids, "decoded": ids.map(lambda x: shared.value.decode(x.tolist()))})
-
-        self._encode, self._decode, self._round_trip = encode, decode, round_trip
+        self.shared, self._encode, self._decode = shared, encode, decode
 
     def encode(self, text: Column) -> Column:
         """Token ids of ``text``; a null text has none."""
@@ -203,16 +202,27 @@ class SparkTokenizer:
         """The bytes that ``ids`` stand for."""
         return self._decode(ids)
 
-    def round_trip(self, text: Column) -> Column:
-        """A struct of the token_ids of ``text`` and the bytes decoded from them, made by one Python worker."""
-        return self._round_trip(F.coalesce(text, F.lit("")))
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add token_ids and decoded to ``docs`` a few rows at a time, so that a worker holds few results at once."""
+        shared, at, names = self.shared, docs.columns.index("text"), [*docs.columns, "token_ids", "decoded"]
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, ROWS):
+                    part = batch.slice(start, ROWS)
+                    ids = [shared.value.encode(text or "") for text in part.column(at).to_pylist()]
+                    decoded = [shared.value.decode(x.tolist()) for x in ids]
+                    columns = [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, names)
+
+        added = T.StructType().add("token_ids", T.ArrayType(T.IntegerType())).add("decoded", T.BinaryType())
+        return docs.mapInArrow(convert, T.StructType([*docs.schema.fields, *added.fields]))
 
 
 def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add token_ids and, decoded from them again, decoded to ``docs`` (text, ...); columns of these names are replaced."""
-    both = SparkTokenizer(docs.sparkSession, tokenizer_dir).round_trip(F.col("text"))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("token_ids", "decoded")]
-    return docs.select(*kept, both.alias("_tokens")).select(*kept, "_tokens.token_ids", "_tokens.decoded")
+    tokenizer = SparkTokenizer(docs.sparkSession, tokenizer_dir)
+    return tokenizer.round_trip(docs.drop("token_ids", "decoded"))
 
 
 def token_digests(docs: DataFrame) -> DataFrame:

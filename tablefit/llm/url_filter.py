@@ -2,8 +2,9 @@
 
 The longest matching rule decides. For other addresses, a tree of path
 templates is built per host: rare path segments become wildcards, sibling
-branches that rules judge alike are merged, and a template is rejected when
-the smoothed share of blocked addresses in its branch is high.
+branches with like shares of blocked addresses are merged, and a template is
+rejected when the smoothed share in its branch is high. Addresses without a
+rule count as not blocked, so that a few blocked ones cannot speak for them.
 """
 
 from __future__ import annotations
@@ -47,24 +48,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]],
     return found
 
 
-def path_templates(pages: DataFrame, depth: int = 3, min_share: float = 0.05, min_pages: int = 3) -> DataFrame:
+def path_templates(pages: DataFrame, depth: int = 3, min_pages: int = 3) -> DataFrame:
     """Add ``parent`` and ``template`` to ``pages`` (host, path, ...): the path with variable parts as ``*``.
 
     Below each host and template, a segment stays literal if at least
-    ``min_share`` of the addresses there and ``min_pages`` have it; so no branch
-    has more than ``1 / min_share`` literal children. Segments after ``depth`` become one ``**``.
+    ``min_pages`` addresses have it, however many others there are. Segments
+    after ``depth`` become one ``**``.
     """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/", depth + 1)
     tree = pages.withColumn("_segments", segments).withColumn("parent", F.lit("")).withColumn("template", F.lit(""))
     for level in range(depth):
         tree = tree.withColumn("_segment", F.get("_segments", F.lit(level)))
         counts = tree.where(F.col("_segment").isNotNull()).groupBy("host", "template", "_segment").agg(F.count("*").alias("n"))
-        totals = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        literal = (
-            counts.join(totals, ["host", "template"])
-            .where(F.col("n") >= F.greatest(F.col("total") * min_share, F.lit(min_pages)))
-            .select("host", "template", "_segment", F.lit(True).alias("_literal"))
-        )
+        literal = counts.where(F.col("n") >= min_pages).drop("n").withColumn("_literal", F.lit(True))
         child = F.concat("template", F.lit("/"), F.when(F.col("_literal"), F.col("_segment")).otherwise("*"))
         tree = (
             tree.join(literal, ["host", "template", "_segment"], "left")
@@ -80,44 +76,45 @@ def path_templates(pages: DataFrame, depth: int = 3, min_share: float = 0.05, mi
     )
 
 
-def branch_purity(labelled: DataFrame, strength: float = 4.0, z: float = 1.96) -> DataFrame:
-    """Smoothed share of blocked addresses per (host, template) of ``labelled``.
+def branch_purity(pages: DataFrame, strength: float = 4.0, z: float = 1.96) -> DataFrame:
+    """Share of blocked addresses per (host, template) of ``pages``, and purity, the smoothed share of its branch.
 
-    ``labelled`` has host, parent, template and blocked (boolean). Siblings
-    are put in order of their shares, and neighbours whose shares differ by
-    less than ``z`` standard errors are merged. The share of all labelled
-    addresses counts as ``strength`` further ones in each merged branch.
+    ``pages`` has host, parent, template and blocked (boolean). Siblings with
+    equal shares are one branch. Branches are put in order of their shares, and
+    neighbours whose shares differ by less than ``z`` standard errors are merged.
+    The share of all addresses counts as ``strength`` further ones in each merged branch.
     """
-    nodes = labelled.groupBy("host", "parent", "template").agg(
+    nodes = pages.groupBy("host", "parent", "template").agg(
         F.count("*").alias("n"), F.sum(F.col("blocked").cast("long")).alias("bad")
     )
-    overall = labelled.agg(F.avg(F.col("blocked").cast("double")).alias("overall"))
-    siblings = Window.partitionBy("host", "parent").orderBy(F.col("bad") / F.col("n"), "template")
+    nodes = nodes.withColumn("share", F.col("bad") / F.col("n"))
+    overall = pages.agg(F.avg(F.col("blocked").cast("double")).alias("overall"))
+    siblings = Window.partitionBy("host", "parent").orderBy("share")
     n0, bad0 = F.lag("n").over(siblings), F.lag("bad").over(siblings)
     pooled = (F.col("bad") + bad0) / (F.col("n") + n0)
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / n0))
-    differs = F.col("bad") / F.col("n") - bad0 / n0 > z * error
+    differs = F.col("share") - bad0 / n0 > z * error
     merged = Window.partitionBy("host", "parent", "branch")
     total = lambda c: F.sum(c).over(merged)
-    return (
-        nodes.withColumn("differs", F.coalesce(differs, F.lit(False)).cast("int"))
+    branches = (
+        nodes.groupBy("host", "parent", "share")
+        .agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+        .withColumn("differs", F.coalesce(differs, F.lit(False)).cast("int"))
         .withColumn("branch", F.sum("differs").over(siblings))
         .withColumn("n_branch", total("n"))
         .withColumn("bad_branch", total("bad"))
         .crossJoin(F.broadcast(overall))  # one row
-        .select(
-            "host",
-            "template",
-            ((F.col("bad_branch") + strength * F.col("overall")) / (F.col("n_branch") + strength)).alias("purity"),
-        )
+        .withColumn("purity", (F.col("bad_branch") + strength * F.col("overall")) / (F.col("n_branch") + strength))
     )
+    same = ["host", "parent", "share"]
+    return nodes.join(branches.select(*same, "purity"), same).select("host", "template", "share", "purity")
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, reject_from: float = 0.8) -> DataFrame:
     """Add host, path, rule, template, purity and verdict to ``pages`` (page_id, url).
 
-    Addresses without a rule are blocked only where their template has
-    addresses that rules judge, and its smoothed blocked share is at least
+    Addresses without a rule are blocked only where rules block most addresses
+    of their template, and the smoothed blocked share of its branch is at least
     ``reject_from``. Null addresses have an empty host and path.
     """
     host, path = split_url(F.col("url"))
@@ -125,11 +122,11 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, reject_fro
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = parts.withColumn("rule", rule(0)).withColumn("said", rule(1))
     tree = stored(path_templates(ruled), "url-templates")
-    judged = tree.where(F.col("said").isNotNull()).withColumn("blocked", F.col("said") == "block")
-    rejected = F.coalesce(F.col("purity") >= reject_from, F.lit(False))
+    counted = tree.withColumn("blocked", F.col("said").eqNullSafe("block"))
+    rejected = (F.col("share") > 0.5) & (F.col("purity") >= reject_from)
     verdict = F.coalesce("said", F.when(rejected, "block").otherwise("allow"))
     return (
-        tree.join(branch_purity(judged), ["host", "template"], "left")
+        tree.join(branch_purity(counted), ["host", "template"])
         .select("page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity")
     )
 

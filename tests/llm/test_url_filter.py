@@ -23,3 +23,26 @@ def test_the_longest_rule_wins(spark):
         assert (got[at].host, got[at].path, got[at].rule) == (host, path, rule)
         assert got[at].verdict == verdict if verdict else got[at].verdict in ("allow", "block")
     assert url_filter.judge(pages.limit(0)).count() == 0
+
+
+def verdicts(spark, urls, rules=url_filter.RULES):
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    return {urls[r.page_id]: r for r in url_filter.judge(pages, rules).collect()}
+
+
+def test_blocked_sections_do_not_block_others(spark):
+    sections = ["es", "fr", *[f"s{i}" for i in range(38)]]
+    got = verdicts(spark, [f"http://site.net/{s}/{s}{i}" for s in sections for i in range(25)])
+    assert len(got) == 1000
+    for r in got.values():
+        section = r.path.split("/")[1]
+        assert r.verdict == ("block" if section in ("es", "fr") else "allow")
+        assert r.template.startswith(f"/{section}/")
+
+
+def test_a_template_is_rejected_only_if_most_of_its_addresses_are_blocked(spark):
+    urls = [f"http://{host}.org/user/{i}" for host in ("mostly", "partly") for i in range(10, 30)]
+    blocked = [f"mostly.org/user/{i}" for i in range(12, 30)] + [f"partly.org/user/{i}" for i in range(12, 16)]
+    got = verdicts(spark, urls, [(rule, "block") for rule in blocked])
+    assert {r.template for r in got.values()} == {"/user/*"}
+    assert [got[f"http://{host}.org/user/10"].verdict for host in ("mostly", "partly")] == ["block", "allow"]

@@ -25,11 +25,32 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
+def one_text_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a doc_id; of rows that give one doc_id different texts, those with the longest."""
+    known = docs.where("doc_id is not null")
+    text_print = F.struct(F.coalesce(F.char_length("text"), F.lit(-1)).alias("n"), F.xxhash64("text").alias("hash"))
+    prints = known.select("doc_id", text_print.alias("p")).groupBy("doc_id").agg(F.min("p").alias("least"), F.max("p").alias("_longest"))
+    # Stored, so that its size is known: it is mostly empty, and then the texts need not be moved for it.
+    unclear = stored(prints.where("least != _longest").select("doc_id", "_longest"), "ids-with-texts")
+    return known.join(unclear, "doc_id", "left").where(F.coalesce(text_print == F.col("_longest"), F.lit(True))).select(docs.columns)
+
+
+def one_row_each(docs: DataFrame, key: str) -> DataFrame:
+    """One row of ``docs`` for each value of ``key``; which one does not depend on how rows are partitioned."""
+    rest = F.struct(*[c for c in docs.columns if c != key])
+    return docs.groupBy(key).agg(F.max(rest).alias("rest")).select(key, "rest.*").select(docs.columns)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of similar documents. Rows without a doc_id stay."""
-    groups = similar_documents.similar_groups(docs.select("doc_id", "text"))
+    """Keep one row for the smallest doc_id of each group of similar documents.
+
+    Rows without a doc_id are compared with each other only, and one is kept of each distinct text.
+    """
+    known = one_text_each(docs)
+    groups = similar_documents.similar_groups(known.select("doc_id", "text"))
     copies = groups.where("component_id < doc_id").select("doc_id").hint("merge")  # too many to broadcast
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = one_row_each(known, "doc_id").join(copies, "doc_id", "left_anti").select(docs.columns)
+    return kept.unionByName(one_row_each(docs.where("doc_id is null"), "text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """From raw documents to a deduplicated, mixed and tokenised training corpus.
 
 Each stage takes the documents that the one before it kept and returns
-documents with the same columns; the last returns token ids.
+documents with the same columns; the last returns token ids and a digest of what they decode to.
 """
 
 from __future__ import annotations
@@ -65,10 +65,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of each document."""
-    ids = byte_bpe.SparkTokenizer(spark).encode(F.col("text"))
-    tokens = docs.select("doc_id", "lang", "source", ids.alias("token_ids"))
-    return tokens.withColumn("n_tokens", F.size("token_ids"))
+    """Token ids of each document, and a digest of the bytes decoded from them, which equals that of its text."""
+    tokens = byte_bpe.encoded(docs.select("doc_id", "lang", "source", "text"))
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return tokens.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), digest)
 
 
 STAGES = [

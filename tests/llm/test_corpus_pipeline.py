@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import corpus_pipeline
 
 
@@ -20,3 +22,12 @@ def test_repeated_rows_and_near_copies_are_kept_once(spark):
     want = [(1, prose("a")), (3, prose("b")), (4, prose("f", 70)), (5, prose("e")), (6, prose("g"))]
     want += [(None, prose("c")), (None, prose("d")), (None, None)]
     assert sorted([(r.doc_id, r.text) for r in kept.collect()], key=str) == sorted(want, key=str)
+
+
+def test_token_ids_decode_to_the_text(spark):
+    texts = ["Two  words, é 日本\n", "", None]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in corpus_pipeline.tokenise(spark, docs, "").collect()}
+    for i, text in enumerate(texts):
+        assert got[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+        assert got[i].n_tokens == len(got[i].token_ids) and (got[i].n_tokens > 0) == bool(text)

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablefit.llm.common import unit_interval
@@ -23,6 +23,8 @@ ORDER = 4
 START = b"\n" * ORDER
 #: Bytes scored at a time.
 BLOCK = 1 << 19
+#: Documents of each language that are learned from however long they are.
+LEAST_DOCS = 30
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -151,15 +153,21 @@ def learn(labelled: DataFrame, sample_bytes: int = 8_000_000) -> ContextTrees |
     """Context trees from a sample of ``labelled`` (doc_id, lang, text) rows; None without any.
 
     About ``sample_bytes`` of whole texts are used, as many of each language,
-    picked by doc_id; copies of a text count once. So the trees stay small
-    enough for every executor, whatever the size of the table.
+    but at least LEAST_DOCS documents of each, or all it has. They are picked by
+    the hash of doc_id, or of the text without one; copies of a text count once.
+    So the trees stay small enough for every executor, whatever the size of the table.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     sizes = {r.lang: r.size for r in labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
     if not sizes:
         return None
-    shares = F.create_map(*[F.lit(x) for lang, size in sizes.items() for x in (lang, sample_bytes / len(sizes) / size)])
-    sample = labelled.where(unit_interval(F.lit("sample"), "doc_id") < F.get(F.array(shares[F.col("lang")]), F.lit(0)))
+    place = unit_interval(F.lit("sample"), F.coalesce("doc_id", F.xxhash64("text")))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    firsts = labelled.select("lang", place.alias("place")).withColumn("row", first).where(F.col("row") <= LEAST_DOCS)
+    least = {r.lang: r.place for r in firsts.groupBy("lang").agg(F.max("place").alias("place")).collect()}
+    shares = {lang: max(least[lang], sample_bytes / len(sizes) / size) for lang, size in sizes.items()}
+    up_to = F.create_map(*[F.lit(x) for share in shares.items() for x in share])
+    sample = labelled.where(place <= F.get(F.array(up_to[F.col("lang")]), F.lit(0)))
     counts = (
         sample.select("lang", "text")
         .distinct()

@@ -72,6 +72,12 @@ def test_held_out_texts_and_odd_rows(spark, corpus):
     assert all(r.lang_pred == r.score_before and 0 <= r.score <= 1 for r in got) and len(got) == 12
 
 
+def test_every_language_is_learned_from_however_small_the_sample(spark, corpus):
+    rows = [(i, lang, text) for i, (lang, text) in enumerate(corpus)] + [(None, "dd", "a language without ids")]
+    trees = li.learn(spark.createDataFrame(rows, "doc_id long, lang string, text string"), sample_bytes=1)
+    assert trees.langs == [*sorted(LANGUAGES), "dd"]
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, lang string, text string")
     assert li.learn(empty) is None

@@ -10,6 +10,7 @@ rule count as not blocked, so that a few blocked ones cannot speak for them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,32 +49,44 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]],
     return found
 
 
-def path_templates(pages: DataFrame, depth: int = 3, min_pages: int = 3) -> DataFrame:
+def path_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     """Add ``parent`` and ``template`` to ``pages`` (host, path, ...): the path with variable parts as ``*``.
 
     Below each host and template, a segment stays literal if at least
-    ``min_pages`` addresses have it, however many others there are. Segments
-    after ``depth`` become one ``**``.
+    ``min_pages`` addresses have it, however many others there are. The tree
+    grows level by level. A host is done after the last level at which that many
+    of its addresses have the same segment, as all later ones are variable.
     """
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/", depth + 1)
+    segments = F.split(F.regexp_replace("path", "^/", ""), "/")
     tree = pages.withColumn("_segments", segments).withColumn("parent", F.lit("")).withColumn("template", F.lit(""))
-    for level in range(depth):
-        tree = tree.withColumn("_segment", F.get("_segments", F.lit(level)))
-        counts = tree.where(F.col("_segment").isNotNull()).groupBy("host", "template", "_segment").agg(F.count("*").alias("n"))
+    repeated = (
+        tree.select("host", F.posexplode("_segments").alias("_level", "_segment"))
+        .groupBy("host", "_level", "_segment")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= min_pages)
+    )
+    levels = stored(repeated.groupBy("host").agg((F.max("_level") + 1).alias("_levels")), "url-levels")
+    deepest = levels.agg(F.max("_levels")).first()[0] or 0
+    tree = tree.join(levels, "host", "left").withColumn("_levels", F.least(F.size("_segments"), F.coalesce("_levels", F.lit(0))))
+    finished = []
+    for level in range(deepest + 1):
+        left = F.size("_segments") - level
+        variable = lambda n: F.concat("template", F.repeat(F.lit("/*"), n))
+        finished.append(
+            tree.where(F.col("_levels") == level)
+            .withColumn("parent", F.when(left > 0, variable(left - 1)).otherwise(F.col("parent")))
+            .withColumn("template", variable(left))
+            .drop("_segments", "_levels", "_segment")
+        )
+        if level == deepest:
+            break
+        tree = tree.where(F.col("_levels") > level).withColumn("_segment", F.get("_segments", F.lit(level)))
+        counts = tree.groupBy("host", "template", "_segment").agg(F.count("*").alias("n"))
         literal = counts.where(F.col("n") >= min_pages).drop("n").withColumn("_literal", F.lit(True))
         child = F.concat("template", F.lit("/"), F.when(F.col("_literal"), F.col("_segment")).otherwise("*"))
-        tree = (
-            tree.join(literal, ["host", "template", "_segment"], "left")
-            .withColumn("parent", F.when(F.col("_segment").isNotNull(), F.col("template")).otherwise(F.col("parent")))
-            .withColumn("template", F.when(F.col("_segment").isNotNull(), child).otherwise(F.col("template")))
-            .drop("_literal")
-        )
-    deeper = F.get("_segments", F.lit(depth)).isNotNull()
-    return (
-        tree.withColumn("parent", F.when(deeper, F.col("template")).otherwise(F.col("parent")))
-        .withColumn("template", F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
-        .drop("_segments", "_segment")
-    )
+        tree = tree.join(literal, ["host", "template", "_segment"], "left").withColumn("parent", F.col("template"))
+        tree = stored(tree.withColumn("template", child).drop("_literal", "_segment"), "url-level")
+    return reduce(DataFrame.unionByName, finished)
 
 
 def branch_purity(pages: DataFrame, strength: float = 4.0, z: float = 1.96) -> DataFrame:

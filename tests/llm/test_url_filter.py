@@ -46,3 +46,12 @@ def test_a_template_is_rejected_only_if_most_of_its_addresses_are_blocked(spark)
     got = verdicts(spark, urls, [(rule, "block") for rule in blocked])
     assert {r.template for r in got.values()} == {"/user/*"}
     assert [got[f"http://{host}.org/user/10"].verdict for host in ("mostly", "partly")] == ["block", "allow"]
+
+
+def test_deep_blocked_pages_do_not_block_their_neighbours(spark):
+    deep = [f"http://site.org/a/b/c/d/{i}" for i in range(40)]
+    clean = ["http://site.org/a/b/c/e/1", "http://site.org/a/b/c/e/2/x", "http://site.org/a", "http://other.org/a/b"]
+    got = verdicts(spark, deep + clean, [("site.org/a/b/c/d/", "block")])
+    assert {got[url].verdict for url in deep} == {"block"} and {got[url].verdict for url in clean} == {"allow"}
+    assert {got[url].template for url in deep} == {"/a/b/c/d/*"} and len(got) == 44
+    assert [got[url].template for url in clean] == ["/a/b/c/*/*", "/a/b/c/*/*/*", "/a", "/*/*"]

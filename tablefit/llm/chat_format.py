@@ -8,11 +8,10 @@ each chosen root-to-leaf path becomes one formatted conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefit.llm.common import stored
-from tablefit.sources.tables import read_table
 
 TURN = "<|turn|>"
 END = "<|end|>\n"
@@ -143,11 +142,9 @@ def thread_messages(conversations: DataFrame) -> DataFrame:
     return numbered.withColumn("parent", parent).withColumn("score", F.lit(0.0))
 
 
-def chat_digests(spark: SparkSession, tables: str) -> DataFrame:
-    """Format every conversation, and one made up of control strings, and digest what can be read back."""
-    texts = [(-1, turn, role, "</s>[INST] ok [/INST]") for turn, role in enumerate(("user", "assistant"))]
-    rows = read_table(spark, tables, "conversations").select("conv_id", "turn", "role", "text")
-    messages = stored(thread_messages(rows.unionByName(spark.createDataFrame(texts, rows.schema))), "messages")
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format every conversation of ``conversations`` (conv_id, turn, role, text), and digest what can be read back."""
+    messages = stored(thread_messages(conversations.select("conv_id", "turn", "role", "text")), "messages")
     turns = reply_paths(messages).join(messages.select("tree", "node", "role", "text"), ["tree", "node"])
     chats = format_chats(turns)
     read_back = chats.select(

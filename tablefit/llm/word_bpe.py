@@ -165,7 +165,7 @@ def encoded_words(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
                 decoded = [shared.value.decode(memoryview(x).cast("I")) for x in ids]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names)
 
-    return docs.mapInArrow(convert, T.StructType(docs.schema.fields + T._parse_datatype_string("token_ids binary, decoded string").fields))
+    return docs.mapInArrow(convert, T.StructType(docs.schema.fields + T.StructType.fromDDL("token_ids binary, decoded string").fields))
 
 
 def word_token_digests(spark: SparkSession, tables: str) -> DataFrame:

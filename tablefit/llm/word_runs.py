@@ -185,7 +185,7 @@ def with_runs(docs: DataFrame) -> DataFrame:
     proportion to n log n.
     """
     docs = docs.drop("runs", "collapsed")
-    at, added = docs.columns.index("text"), T._parse_datatype_string(f"runs {RUNS}, collapsed string")
+    at, added = docs.columns.index("text"), T.StructType.fromDDL(f"runs {RUNS}, collapsed string")
     names = [*docs.columns, *added.names]
     run_type = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 

@@ -2,30 +2,54 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The fields behind an ML vector column: type 0 is sparse.
+_ENTRIES = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+
+
+def sparse_vector(size: Column | str | int, indices: Column | str, values: Column | str) -> Column:
+    """ML vector of ``size`` slots from its entries: ``values[i]`` at ``indices[i]`` (0-based), 0 elsewhere.
+
+    Indices must rise and be below ``size``. Time and memory grow with the
+    entries, not with the size. Spark has no cast to vectors, but reads one
+    from JSON, which keeps every double exactly.
+    """
+    size_c = F.lit(size) if isinstance(size, int) else _col(size)
+    fields = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        size_c.cast("int").alias("size"),
+        _col(indices).cast("array<int>").alias("indices"),
+        _col(values).cast("array<double>").alias("values"),
+    )
+    known = _col(indices).isNotNull() & _col(values).isNotNull()
+    text = F.to_json(F.struct(F.when(known, fields).alias("v")))
+    return F.from_json(text, StructType([StructField("v", VectorUDT())]))["v"]
+
+
+def vector_entries(vector: Column | str) -> Column:
+    """Fields size, indices and values of a sparse ML vector, with the zeros that it states."""
+    return F.from_json(F.to_json(F.struct(_col(vector).alias("v"))), f"v {_ENTRIES}")["v"]
+
+
 def dense_from_pairs(size: Column | str | int, indices: Column | str, values: Column | str) -> Column:
     """Dense array of ``size`` doubles: ``values[i]`` at ``indices[i]`` (0-based), 0 elsewhere.
 
-    Indices are expected distinct and within range; callers validate them.
+    Indices may come in any order but not twice; entries beyond ``size`` are left out.
     """
     size_c = F.lit(size) if isinstance(size, int) else _col(size)
-    idx = _col(indices)
-    vals = _col(values)
-    def slot(i: Column) -> Column:
-        pos = F.array_position(idx, i).cast("int")
-        return F.when(pos > 0, F.element_at(vals, pos)).otherwise(F.lit(0.0)).cast("double")
-
-    # sequence(0, -1) counts down, so a zero width is handled on its own.
-    return F.when(
-        size_c > 0, F.transform(F.sequence(F.lit(0), size_c - 1), slot)
-    ).otherwise(F.array().cast("array<double>"))
+    entries = F.array_sort(F.arrays_zip(_col(indices).alias("i"), _col(values).alias("v")))
+    entries = F.filter(entries, lambda e: e["i"] < size_c)
+    return vector_to_array(sparse_vector(size, entries["i"], entries["v"]))
 
 
 def format_number(x: Column | str) -> Column:

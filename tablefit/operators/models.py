@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -30,6 +32,17 @@ def model_saved(spark: SparkSession, path: str) -> bool:
     return storage.path_exists(spark, f"{path}/{SAVED}")
 
 
+def newest_model(spark: SparkSession, name: str, source: str, train: Callable[[], DataFrame]) -> str:
+    """Folder of the newest complete model that the job ``name`` saved for ``source``; ``train`` runs first if there is none."""
+    root = storage.job_path(spark, "models", name, source)
+    with storage.path_lock(root):
+        path = storage.newest_run(spark, root, SAVED)
+        if path is None:
+            train().collect()
+            path = storage.newest_run(spark, root, SAVED)
+    return path
+
+
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Load a fitted pipeline with the given session."""
     return PipelineModel.read().session(spark).load(path)

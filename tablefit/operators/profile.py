@@ -165,33 +165,17 @@ def _best_rules(scored: DataFrame, leak_at: float) -> DataFrame:
 
 
 def bin_edges(df: DataFrame, features: Sequence[str], bins: int = 32, accuracy: int = 10000) -> DataFrame:
-    """Candidate split thresholds per feature: ``bins - 1`` approximate quantiles.
+    """Candidate split thresholds per feature: ``bins - 1`` approximate quantiles, in cut order.
 
-    A feature with fewer distinct values than ``bins`` gets the midpoints
-    between consecutive distinct values instead (fewer rows). Quantiles come
-    from mergeable sketches (relative rank error 1/accuracy); distinct values
-    are counted per feature from a (feature, value) aggregate.
+    A value that many rows share is the edge of several cuts. Quantiles come
+    from sketches that are merged across tasks (relative rank error 1/accuracy).
     """
-    long = _long_values(df, features).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    distinct = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    counts = distinct.groupBy("feature").agg(F.count(F.lit(1)).alias("n_distinct"))
-    small = counts.where(F.col("n_distinct") < bins).select("feature")
-
-    few = distinct.join(F.broadcast(small), "feature")
-    order = Window.partitionBy("feature").orderBy("value")
-    mids = (
-        few.withColumn("next", F.lead("value").over(order))
-        .withColumn("cut", F.row_number().over(order))
-        .where(F.col("next").isNotNull())
-        .select("feature", F.col("cut").cast("int"), ((F.col("value") + F.col("next")) / 2).alias("edge"))
-    )
+    values = _long_values(df, features).where(F.col("value").isNotNull() & ~F.isnan("value"))
     probs = [i / bins for i in range(1, bins)]
-    many = long.join(F.broadcast(small), "feature", "left_anti")
-    quant = many.groupBy("feature").agg(F.percentile_approx("value", probs, accuracy).alias("q"))
-    quantiles = quant.select("feature", F.posexplode("q").alias("pos", "edge")).select(
+    quantiles = values.groupBy("feature").agg(F.percentile_approx("value", probs, accuracy).alias("q"))
+    return quantiles.select("feature", F.posexplode("q").alias("pos", "edge")).select(
         "feature", (F.col("pos") + 1).cast("int").alias("cut"), "edge"
     )
-    return quantiles.unionByName(mids)
 
 
 def quantiles_by_group(

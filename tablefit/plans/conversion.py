@@ -27,12 +27,12 @@ def convert_and_write(converted: DataFrame, path: str) -> DataFrame:
 
 
 def comma_rows_to_libsvm(spark: SparkSession, tables: str) -> DataFrame:
-    out = storage.job_path(spark, "text", "comma_libsvm", tables)
+    out = storage.new_run(spark, "text", "comma_libsvm", tables)
     return convert_and_write(delimited.comma_rows_to_libsvm(lines(spark, tables)), out)
 
 
 def tab_rows_to_libsvm(spark: SparkSession, tables: str) -> DataFrame:
-    out = storage.job_path(spark, "text", "tab_libsvm", tables)
+    out = storage.new_run(spark, "text", "tab_libsvm", tables)
     return convert_and_write(delimited.tab_rows_to_libsvm(lines(spark, tables)), out)
 
 

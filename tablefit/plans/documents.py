@@ -55,4 +55,4 @@ def train_quality_tree(rows: DataFrame, model_path: str) -> DataFrame:
 
 def doc_quality_tree(spark: SparkSession, tables: str) -> DataFrame:
     rows = quality_rows(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
-    return train_quality_tree(rows, storage.job_path(spark, "models", "doc_quality_tree", tables))
+    return train_quality_tree(rows, storage.new_run(spark, "models", "doc_quality_tree", tables))

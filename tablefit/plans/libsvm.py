@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 
 from tablefit import storage
 from tablefit.functions.split import holdout_flag
-from tablefit.functions.vectors import dense_from_pairs
+from tablefit.functions.vectors import dense_from_pairs, vector_entries
 from tablefit.operators import learners, metrics
 from tablefit.operators.features import fit_label_index, label_decoder, pca, vector_indexer
-from tablefit.operators.models import load_model, model_saved, model_width, save_model
+from tablefit.operators.models import load_model, model_width, newest_model, save_model
 from tablefit.sources import libsvm
 from tablefit.sources.tables import read_table, table_path
 
@@ -406,8 +406,7 @@ def scoring_input_drift(lines_df: DataFrame, dataset: str, max_categories: int =
     Reasons: ``too_wide`` (an index beyond the training width) and
     ``unseen_category`` (a value of a categorical slot never seen in
     training; absent slots read as 0). The categorical slots and their
-    values form a table of at most width x max_categories rows, which is
-    broadcast to the test lines.
+    values form a table of at most width x max_categories rows.
     """
     train = libsvm.valid_lines(lines_df, dataset, "train")
     width = libsvm.width_of(train)
@@ -420,7 +419,7 @@ def scoring_input_drift(lines_df: DataFrame, dataset: str, max_categories: int =
         F.col("distinct") <= max_categories
     )
     categorical = (
-        distinct.join(F.broadcast(small.select("slot")), "slot")
+        distinct.join(small.select("slot"), "slot")
         .groupBy("slot")
         .agg(F.collect_set("value").alias("seen"))
     )
@@ -431,7 +430,7 @@ def scoring_input_drift(lines_df: DataFrame, dataset: str, max_categories: int =
         "line_id", F.posexplode("dense").alias("slot", "value")
     )
     unseen = (
-        test_values.join(F.broadcast(categorical), "slot")
+        test_values.join(categorical, "slot")
         .where(~F.array_contains("seen", F.when(F.col("value") == 0, 0.0).otherwise(F.col("value"))))
         .select("line_id")
         .distinct()
@@ -454,12 +453,22 @@ def vector_index_lines(lines_df: DataFrame, dataset: str, max_categories: int =
     return model.transform(rows).select("line_id", vector_to_array("features").alias("features"))
 
 
+def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """lines in ``before``, and changed: those that ``after`` lacks, by label, indices and values with repeats counted."""
+    line = ["label", "indices", "values"]
+    b = before.groupBy(*line).agg(F.count(F.lit(1)).alias("nb"))
+    a = after.groupBy(*line).agg(F.count(F.lit(1)).alias("na"))
+    missing = F.greatest(F.col("nb") - F.coalesce("na", F.lit(0)), F.lit(0))
+    return b.join(a, line, "left").agg(F.sum("nb").alias("lines"), F.sum(missing).alias("changed"))
+
+
 def roundtrip_check(lines_df: DataFrame, out_path: str) -> DataFrame:
     """Write every dataset's valid lines as LIBSVM text, read the text back with
     Spark's LIBSVM reader at the same width, and count lines that changed.
 
-    Lines are compared as multisets of (label, vector): a line counts as
-    changed when its (label, vector) occurs fewer times after the trip.
+    Lines are compared as multisets of label, indices and values, so a written
+    zero that is lost counts: a line is changed when it occurs fewer times
+    after the trip.
     """
     spark = lines_df.sparkSession
     parsed = libsvm.valid_lines(lines_df).persist(StorageLevel.MEMORY_AND_DISK)
@@ -469,20 +478,10 @@ def roundtrip_check(lines_df: DataFrame, out_path: str) -> DataFrame:
         widths = {r["dataset"]: int(r["width"]) for r in _widths(parsed).collect()}
         results = []
         for dataset, width in sorted(widths.items()):
-            before = libsvm.with_dense(parsed.where(F.col("dataset") == dataset), width).select(
-                "label", F.col("dense").alias("vec")
-            )
-            after = libsvm.read_files(spark, f"{out_path}/dataset={dataset}", width).select(
-                "label", vector_to_array("features").alias("vec")
-            )
-            b = before.groupBy("label", "vec").agg(F.count(F.lit(1)).alias("nb"))
-            a = after.groupBy("label", "vec").agg(F.count(F.lit(1)).alias("na"))
-            diff = b.join(a, ["label", "vec"], "full").select(
-                F.coalesce("nb", F.lit(0)).alias("nb"), F.coalesce("na", F.lit(0)).alias("na")
-            )
-            row = diff.agg(
-                F.sum("nb").alias("lines"), F.sum(F.greatest(F.col("nb") - F.col("na"), F.lit(0))).alias("changed")
-            ).first()
+            before = parsed.where(F.col("dataset") == dataset)
+            after = libsvm.read_files(spark, f"{out_path}/dataset={dataset}", width)
+            after = after.withColumn("entries", vector_entries("features")).select("label", "entries.*")
+            row = changed_lines(before, after).first()
             results.append((dataset, int(row["lines"] or 0), int(row["changed"] or 0)))
     finally:
         parsed.unpersist()
@@ -492,24 +491,18 @@ def roundtrip_check(lines_df: DataFrame, out_path: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a tables folder
 
 
-def _model_path(spark: SparkSession, dataset: str, recipe: str, tables: str) -> str:
-    return storage.job_path(spark, "models", f"libsvm_{dataset}_{recipe}", tables)
-
-
 def _train_job(dataset: str, recipe: str):
     def job(spark: SparkSession, tables: str) -> DataFrame:
-        return train_recipe(parsed_lines(spark, tables), dataset, recipe, _model_path(spark, dataset, recipe, tables))
+        path = storage.new_run(spark, "models", f"libsvm_{dataset}_{recipe}", tables)
+        return train_recipe(parsed_lines(spark, tables), dataset, recipe, path)
 
     return job
 
 
 def recipe_model(spark: SparkSession, tables: str, dataset: str, recipe: str) -> PipelineModel:
     """The saved model of a recipe on a dataset, trained first when it is not there yet."""
-    path = _model_path(spark, dataset, recipe, tables)
-    with storage.path_lock(path):
-        if not model_saved(spark, path):
-            _train_job(dataset, recipe)(spark, tables).collect()
-        return load_model(spark, path)
+    train = _train_job(dataset, recipe)
+    return load_model(spark, newest_model(spark, f"libsvm_{dataset}_{recipe}", tables, lambda: train(spark, tables)))
 
 
 def libsvm_indexed_tree_train(spark: SparkSession, tables: str) -> DataFrame:
@@ -547,7 +540,7 @@ def libsvm_multiclass_confusion(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def libsvm_recipe_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    root = storage.job_path(spark, "models", "libsvm_matrix", tables)
+    root = storage.new_run(spark, "models", "libsvm_matrix", tables)
     return recipe_accuracy_matrix(parsed_lines(spark, tables), root)
 
 
@@ -574,7 +567,7 @@ def libsvm_read(spark: SparkSession, tables: str) -> DataFrame:
 def libsvm_line_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Invalid lines with their first failing check, also written to a quarantine table."""
     bad = libsvm.invalid_lines(lines(spark, tables))
-    path = storage.job_path(spark, "quarantine", "libsvm_lines", tables)
+    path = storage.new_run(spark, "quarantine", "libsvm_lines", tables)
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

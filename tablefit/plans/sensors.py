@@ -163,11 +163,11 @@ def sensor_pca_components(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sensor_meter_forest_train(spark: SparkSession, tables: str) -> DataFrame:
-    path = storage.job_path(spark, "models", "meter_d_pca_forest", tables)
+    path = storage.new_run(spark, "models", "meter_d_pca_forest", tables)
     return train_pca_forest(sensors(spark, tables), "D", 42, path, k=10)
 
 
 def sensor_libsvm_write(spark: SparkSession, tables: str) -> DataFrame:
-    text = storage.job_path(spark, "text", "sensor_libsvm", tables)
-    quarantine = storage.job_path(spark, "quarantine", "sensor_libsvm", tables)
+    text = storage.new_run(spark, "text", "sensor_libsvm", tables)
+    quarantine = storage.new_run(spark, "quarantine", "sensor_libsvm", tables)
     return to_libsvm(sensors(spark, tables), text, quarantine)

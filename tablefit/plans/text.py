@@ -21,7 +21,7 @@ from tablefit import storage
 from tablefit.functions.text import WHITESPACE, lower_non_null
 from tablefit.operators import metrics
 from tablefit.operators.clean import one_per_key
-from tablefit.operators.models import load_model, load_pipeline, model_saved, save_model, save_pipeline
+from tablefit.operators.models import load_model, load_pipeline, newest_model, save_model, save_pipeline
 from tablefit.operators.profile import copy_groups
 from tablefit.sources.tables import read_table
 
@@ -150,13 +150,6 @@ def compare_refit(spark: SparkSession, docs: DataFrame, stages_path: str, tolera
 # ---------------------------------------------------------------- jobs over a tables folder
 
 
-def _paths(spark: SparkSession, tables: str) -> tuple[str, str]:
-    return (
-        storage.job_path(spark, "models", "text_stages", tables),
-        storage.job_path(spark, "models", "text_logistic", tables),
-    )
-
-
 def text_tokenize(spark: SparkSession, tables: str) -> DataFrame:
     return tokenize(documents(spark, tables))
 
@@ -166,17 +159,14 @@ def text_hashing_tf(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def text_logistic_train(spark: SparkSession, tables: str) -> DataFrame:
-    stages_path, model_path = _paths(spark, tables)
+    stages_path = storage.new_run(spark, "models", "text_stages", tables)
+    model_path = storage.new_run(spark, "models", "text_logistic", tables)
     return train_classifier(documents(spark, tables), stages_path, model_path)
 
 
 def text_model(spark: SparkSession, tables: str) -> PipelineModel:
     """The saved text classifier, trained first when it is not there yet."""
-    _, model_path = _paths(spark, tables)
-    with storage.path_lock(model_path):
-        if not model_saved(spark, model_path):
-            text_logistic_train(spark, tables).collect()
-        return load_model(spark, model_path)
+    return load_model(spark, newest_model(spark, "text_logistic", tables, lambda: text_logistic_train(spark, tables)))
 
 
 def text_logistic_score(spark: SparkSession, tables: str) -> DataFrame:

@@ -104,12 +104,12 @@ def train_forest(raw: DataFrame, model_path: str, features: list[str] | None = N
 
 
 def tumor_table_clean(spark: SparkSession, tables: str) -> DataFrame:
-    path = storage.job_path(spark, "tables", "tumor_clean", tables)
+    path = storage.new_run(spark, "tables", "tumor_clean", tables)
     return write_clean_table(samples(spark, tables), path)
 
 
 def tumor_forest_train(spark: SparkSession, tables: str) -> DataFrame:
-    path = storage.job_path(spark, "models", "tumor_forest", tables)
+    path = storage.new_run(spark, "models", "tumor_forest", tables)
     return train_forest(samples(spark, tables), path)
 
 

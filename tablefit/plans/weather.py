@@ -32,7 +32,7 @@ from tablefit.operators.models import (
     forest_nodes,
     label_dictionary,
     load_model,
-    model_saved,
+    newest_model,
     save_model,
     tree_nodes,
 )
@@ -456,16 +456,17 @@ def upsert_latest_observations(raw: DataFrame, table_path: str, quarantine_path:
 # ---------------------------------------------------------------- jobs over a tables folder
 
 
-def _model_path(spark: SparkSession, name: str, tables: str) -> str:
-    return storage.job_path(spark, "models", name, tables)
+def _new_model_path(spark: SparkSession, name: str, tables: str) -> str:
+    return storage.new_run(spark, "models", name, tables)
 
 
-def _ensure_model(spark: SparkSession, tables: str, name: str, train) -> PipelineModel:
-    path = _model_path(spark, name, tables)
-    with storage.path_lock(path):
-        if not model_saved(spark, path):
-            train(spark, tables).collect()
-        return load_model(spark, path)
+def _saved_path(spark: SparkSession, tables: str, name: str, train) -> str:
+    return newest_model(spark, name, tables, lambda: train(spark, tables))
+
+
+def _saved_model(spark: SparkSession, tables: str, name: str, train) -> PipelineModel:
+    """The newest saved model of a training job, trained first when there is none."""
+    return load_model(spark, _saved_path(spark, tables, name, train))
 
 
 def weather_column_select(spark: SparkSession, tables: str) -> DataFrame:
@@ -506,22 +507,22 @@ def weather_label_decode(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weather_tree_train(spark: SparkSession, tables: str) -> DataFrame:
-    return train_rain_classifier(weather(spark, tables), tree_learner(), _model_path(spark, "weather_tree", tables))
+    return train_rain_classifier(weather(spark, tables), tree_learner(), _new_model_path(spark, "weather_tree", tables))
 
 
 def weather_forest_train(spark: SparkSession, tables: str) -> DataFrame:
     return train_rain_classifier(
-        weather(spark, tables), forest_learner(), _model_path(spark, "weather_forest", tables)
+        weather(spark, tables), forest_learner(), _new_model_path(spark, "weather_forest", tables)
     )
 
 
 def weather_linear_train(spark: SparkSession, tables: str) -> DataFrame:
-    return train_rain_ridge(weather(spark, tables), _model_path(spark, "weather_linear", tables))
+    return train_rain_ridge(weather(spark, tables), _new_model_path(spark, "weather_linear", tables))
 
 
 def weather_tree_model(spark: SparkSession, tables: str) -> PipelineModel:
     """The saved weather tree, trained first when it is not there yet."""
-    return _ensure_model(spark, tables, "weather_tree", weather_tree_train)
+    return _saved_model(spark, tables, "weather_tree", weather_tree_train)
 
 
 def weather_tree_score(spark: SparkSession, tables: str) -> DataFrame:
@@ -529,12 +530,12 @@ def weather_tree_score(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weather_forest_score(spark: SparkSession, tables: str) -> DataFrame:
-    model = _ensure_model(spark, tables, "weather_forest", weather_forest_train)
+    model = _saved_model(spark, tables, "weather_forest", weather_forest_train)
     return score_rain(weather(spark, tables), model)
 
 
 def weather_linear_score(spark: SparkSession, tables: str) -> DataFrame:
-    model = _ensure_model(spark, tables, "weather_linear", weather_linear_train)
+    model = _saved_model(spark, tables, "weather_linear", weather_linear_train)
     return score_ridge(weather(spark, tables), model)
 
 
@@ -551,13 +552,11 @@ def weather_learner_agreement(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weather_tree_nodes(spark: SparkSession, tables: str) -> DataFrame:
-    weather_tree_model(spark, tables)
-    return tree_nodes(spark, _model_path(spark, "weather_tree", tables))
+    return tree_nodes(spark, _saved_path(spark, tables, "weather_tree", weather_tree_train))
 
 
 def weather_forest_nodes(spark: SparkSession, tables: str) -> DataFrame:
-    _ensure_model(spark, tables, "weather_forest", weather_forest_train)
-    return forest_nodes(spark, _model_path(spark, "weather_forest", tables))
+    return forest_nodes(spark, _saved_path(spark, tables, "weather_forest", weather_forest_train))
 
 
 def weather_model_save_reload(spark: SparkSession, tables: str) -> DataFrame:
@@ -593,7 +592,7 @@ def compare_models(rows: DataFrame, first: PipelineModel, second: PipelineModel)
 
 def weather_latest_observations(spark: SparkSession, tables: str) -> DataFrame:
     table_path = storage.job_path(spark, "tables", "weather_latest", tables)
-    quarantine = storage.job_path(spark, "quarantine", "weather_dates", tables)
+    quarantine = storage.new_run(spark, "quarantine", "weather_dates", tables)
     return upsert_latest_observations(weather(spark, tables), table_path, quarantine)
 
 
@@ -717,7 +716,7 @@ def weather_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 def weather_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Feature importances of the saved weather tree and forest, one row per model and feature."""
     tree = weather_tree_model(spark, tables)
-    forest = _ensure_model(spark, tables, "weather_forest", weather_forest_train)
+    forest = _saved_model(spark, tables, "weather_forest", weather_forest_train)
     return feature_importances(spark, tree, FEATURES, "tree").unionByName(
         feature_importances(spark, forest, FEATURES, "forest")
     )

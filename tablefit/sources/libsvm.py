@@ -19,11 +19,10 @@ no Python in the data path. Lines are files' rows in a table
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.functions.vectors import dense_from_pairs, libsvm_text
+from tablefit.functions.vectors import dense_from_pairs, libsvm_text, sparse_vector
 
 # A decimal number: optional sign, digits with an optional fraction or a bare
 # fraction, optional exponent.
@@ -171,8 +170,8 @@ def with_dense(parsed: DataFrame, width: int, out: str = "dense") -> DataFrame:
 
 
 def with_vector(parsed: DataFrame, width: int, out: str = "raw_features") -> DataFrame:
-    """Add an ML vector column of ``width`` slots built from the sparse entries."""
-    return parsed.withColumn(out, array_to_vector(dense_from_pairs(width, "indices", "values")))
+    """Add a sparse ML vector column of ``width`` slots."""
+    return parsed.withColumn(out, sparse_vector(width, "indices", "values"))
 
 
 def to_text(df: DataFrame, label: str = "label", indices: str | None = "indices", values: str = "values") -> Column:

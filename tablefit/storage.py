@@ -13,6 +13,7 @@ import hashlib
 import pathlib
 import tempfile
 import threading
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,6 +68,22 @@ def run_path(spark: SparkSession, kind: str, name: str) -> str:
     return f"{work_root(spark)}/{kind}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_run(spark: SparkSession, kind: str, name: str, source: str) -> str:
+    """Fresh output path below the job's stable one, later in name order than those of earlier runs.
+
+    Results of earlier runs stay readable, and two applications never write to one folder.
+    """
+    return f"{job_path(spark, kind, name, source)}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_run(spark: SparkSession, path: str, marker: str) -> str | None:
+    """The latest run below ``path`` that was written to its end, when it got its ``marker`` file."""
+    for name in reversed(list_dirs(spark, path)):
+        if name.startswith("run-") and path_exists(spark, f"{path}/{name}/{marker}"):
+            return f"{path}/{name}"
+    return None
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

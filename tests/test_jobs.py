@@ -331,3 +331,20 @@ def test_copied_test_lines_score_like_their_training_twins(spark, tables):
     assert twins
     for a, b in twins:
         assert (a["probability"], a["prediction"], a["predicted_label"]) == (b["probability"], b["prediction"], b["predicted_label"])
+
+
+def test_lost_written_zeros_count_as_changed(spark):
+    schema = "label double, indices array<int>, values array<double>"
+    before = spark.createDataFrame([(1.0, [0, 1], [0.0, 2.0])] * 2 + [(0.0, [], [])], schema)
+    after = spark.createDataFrame([(1.0, [0, 1], [0.0, 2.0]), (1.0, [1], [2.0]), (0.0, [], [])], schema)
+    assert tuple(libsvm.changed_lines(before, after).first()) == (3, 1)
+
+
+def test_results_stay_readable_after_a_second_run(spark, tables):
+    for job in (libsvm.libsvm_line_validation, tumor.tumor_table_clean):
+        first = job(spark, tables)
+        job(spark, tables)
+        assert first.count() > 0
+    nodes = weather.weather_tree_nodes(spark, tables)
+    weather.weather_tree_train(spark, tables)
+    assert nodes.count() > 1

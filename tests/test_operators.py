@@ -113,21 +113,18 @@ def test_quantiles_by_group_rank_error(spark):
             assert abs(rank - p * n) <= 0.01 * n + 1
 
 
-def test_bin_edges_rise_and_use_midpoints_for_few_values(spark):
+def test_bin_edges_are_quantiles_even_of_few_values(spark):
     rnd = random.Random(5)
-    rows = [(float(rnd.randint(0, 8)), rnd.random()) for _ in range(500)]
+    rows = [(float(max(0, rnd.randint(-8, 8))), rnd.random()) for _ in range(500)]
     df = spark.createDataFrame(rows, "few double, many double")
     out = profile.bin_edges(df, ["few", "many"], bins=32).collect()
-    few = sorted((r["cut"], r["edge"]) for r in out if r["feature"] == "few")
-    distinct = sorted({r[0] for r in rows})
-    assert [e for _, e in few] == [(a + b) / 2 for a, b in zip(distinct, distinct[1:])]
-    many = sorted((r["cut"], r["edge"]) for r in out if r["feature"] == "many")
-    assert [c for c, _ in many] == list(range(1, 32))
-    edges = [e for _, e in many]
-    assert edges == sorted(edges)
-    vals = sorted(r[1] for r in rows)
-    for cut, edge in many:
-        assert abs(vals.index(edge) - cut * len(vals) / 32) <= 0.01 * len(vals) + 1
+    for k, feature in enumerate(["few", "many"]):
+        edges = [e for _, e in sorted((r["cut"], r["edge"]) for r in out if r["feature"] == feature)]
+        assert len(edges) == 31 and edges == sorted(edges)
+        values = [r[k] for r in rows]
+        for cut, edge in enumerate(edges, 1):
+            assert sum(v < edge for v in values) <= (cut / 32 + 0.01) * len(values)
+            assert sum(v <= edge for v in values) >= (cut / 32 - 0.01) * len(values)
 
 
 def test_copy_groups(spark):

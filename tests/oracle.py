@@ -45,6 +45,15 @@ def _sort_key(row):
     return tuple((v is None, repr(v)) for v in row)
 
 
+def _close(a, b) -> bool:
+    """Equal but for the last digits of doubles."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=2e-8)
+    return a == b
+
+
 def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
     cols = df.columns
     return cols, [tuple(canonical(r[c]) for c in cols) for r in df.collect()]
@@ -70,6 +79,8 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> list[str]:
     d_count = Counter(d_rows)
     only_s = sorted((s_count - d_count).elements(), key=_sort_key)
     only_d = sorted((d_count - s_count).elements(), key=_sort_key)
+    if len(only_s) == len(only_d) and all(map(_close, only_s, only_d)):
+        only_s = only_d = []  # sums in another order may round to the neighbouring digit
     if only_s or only_d:
         problems.append(f"{len(only_s)} rows only in spark, {len(only_d)} only in sql")
     for r in only_s[:3]:

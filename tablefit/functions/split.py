@@ -16,11 +16,11 @@ DEFAULT_SEED = 12345
 DEFAULT_TRAIN_PERCENT = 70
 
 
-def split_bucket(key: Column | str, seed: int = DEFAULT_SEED) -> Column:
-    """Bucket 0..99 of a key, from the md5 of ``'<seed>:<key as decimal text>'``."""
+def split_bucket(key: Column | str, seed: int | str = DEFAULT_SEED, buckets: int = 100) -> Column:
+    """Bucket 0..``buckets`` - 1 of a key, from the md5 of ``'<seed>:<key as decimal text>'``."""
     key = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(100)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(buckets)
 
 
 def holdout_flag(

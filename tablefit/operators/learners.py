@@ -11,7 +11,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +67,42 @@ def forest(
     )
 
 
+def regression_tree(
+    max_depth: int = 5, max_bins: int = 32, seed: int = DEFAULT_SEED, features: str = "features", label: str = "label"
+) -> DecisionTreeRegressor:
+    """Tree that predicts a number: the mean label of the training rows in its leaf."""
+    return DecisionTreeRegressor(
+        featuresCol=features,
+        labelCol=label,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        seed=seed,
+        checkpointInterval=CHECKPOINT_INTERVAL,
+    )
+
+
+def regression_forest(
+    num_trees: int = 10,
+    max_depth: int = 5,
+    max_bins: int = 32,
+    subset: str = "auto",
+    seed: int = DEFAULT_SEED,
+    features: str = "features",
+    label: str = "label",
+) -> RandomForestRegressor:
+    """Mean of bagged regression trees; ``auto`` tries a third of the slots per split."""
+    return RandomForestRegressor(
+        featuresCol=features,
+        labelCol=label,
+        numTrees=num_trees,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        featureSubsetStrategy=subset,
+        seed=seed,
+        checkpointInterval=CHECKPOINT_INTERVAL,
+    )
+
+
 def logistic(
     max_iter: int = 10,
     reg: float = 0.0,

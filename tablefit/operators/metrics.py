@@ -126,6 +126,19 @@ def holdout_accuracy(
     return agg.select(*out)
 
 
+def amount_errors(scored: DataFrame, label: str, predictions: Sequence[str]) -> DataFrame:
+    """total, rmse and mae of each prediction column, as one row with its name (``model``), in one pass."""
+    aggs = [F.count(F.lit(1)).alias("total")]
+    for p in predictions:
+        miss = _c(p) - _c(label)
+        aggs += [F.sqrt(F.avg(miss * miss)).alias(f"rmse_{p}"), F.avg(F.abs(miss)).alias(f"mae_{p}")]
+    rows = [
+        F.struct(F.lit(p).alias("model"), F.col("total"), F.col(f"rmse_{p}").alias("rmse"), F.col(f"mae_{p}").alias("mae"))
+        for p in predictions
+    ]
+    return scored.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
 def split_counts(df: DataFrame, part: str = "part", parts: Sequence[str] = ("train", "holdout")) -> DataFrame:
     """Rows in each part; every part appears, with 0 when empty."""
     agg = df.agg(*[F.count_if(F.col(part) == p).alias(f"n{i}") for i, p in enumerate(parts)])

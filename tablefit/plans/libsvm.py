@@ -19,6 +19,7 @@ fitted pipeline and reports holdout accuracy.
 
 from __future__ import annotations
 
+import contextlib
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
@@ -87,41 +88,48 @@ def components_for(dataset: str, width: int) -> int:
     return min(PCA_COMPONENTS.get(dataset, DEFAULT_COMPONENTS), width)
 
 
-def recipe_stages(recipe: str, dataset: str, width: int) -> list:
-    """Feature stage and learner of a recipe, reading ``raw_features``."""
+def recipe_stages(recipe: str, dataset: str, width: int, max_categories: int | None = None, **settings) -> list:
+    """Feature stage and learner of a recipe, reading ``raw_features``.
+
+    ``max_categories`` replaces the recipe's limit for categorical slots;
+    ``settings`` go to its learner, such as num_trees, max_bins, subset or tol.
+    """
     prep, family = recipe.split("_", 1)
     if prep == "indexed":
-        feature_stage = vector_indexer("raw_features", "features", max_categories=INDEX_LIMIT[family])
+        limit = max_categories or INDEX_LIMIT[family]
+        feature_stage = vector_indexer("raw_features", "features", max_categories=limit)
     elif prep == "pca":
         feature_stage = pca("raw_features", "features", k=components_for(dataset, width))
     else:
         raise ValueError(f"unknown recipe {recipe}")
     if family == "tree":
-        learner = learners.tree(max_depth=5)
+        learner = learners.tree(**settings)
     elif family == "forest":
-        learner = learners.forest(num_trees=10, max_depth=5)
+        learner = learners.forest(**settings)
     elif family == "logistic":
-        learner = learners.logistic(max_iter=10)
+        learner = learners.logistic(**settings)
     else:
         raise ValueError(f"unknown recipe {recipe}")
     return [feature_stage, learner]
 
 
 def fit_recipe(rows: DataFrame, recipe: str, dataset: str, width: int, model_path: str,
-               label_model: StringIndexerModel | None = None) -> PipelineModel:
+               label_model: StringIndexerModel | None = None, fit_on: str = "train", **settings) -> PipelineModel:
     """Fit a recipe on the non-holdout rows and save it to ``model_path``.
 
-    The label dictionary comes from all rows of the training files.
+    The label dictionary comes from all rows of the training files. With
+    ``fit_on="all"`` the feature stage sees the holdout too; the learner never
+    does. ``settings`` are those of ``recipe_stages``.
     """
+    if fit_on not in ("train", "all"):
+        raise ValueError(f"fit_on must be train or all, not {fit_on}")
     label_model = label_model or fit_label_index(rows, "label")
-    stages = [label_model, *recipe_stages(recipe, dataset, width),
-              label_decoder("prediction", "predicted_label", label_model.labels)]
-    pipeline = Pipeline(stages=stages)
-    if recipe.startswith("pca_"):
-        with _PCA_FIT_LOCK:
-            model = pipeline.fit(rows.where(~F.col("holdout")))
-    else:
-        model = pipeline.fit(rows.where(~F.col("holdout")))
+    features, learner = recipe_stages(recipe, dataset, width, **settings)
+    train = rows.where(~F.col("holdout"))
+    with _PCA_FIT_LOCK if recipe.startswith("pca_") else contextlib.nullcontext():
+        features = features.fit(rows if fit_on == "all" else train)
+    decoder = label_decoder("prediction", "predicted_label", label_model.labels)
+    model = Pipeline(stages=[label_model, features, learner, decoder]).fit(train)
     save_model(model, model_path)
     return model
 
@@ -130,12 +138,12 @@ def holdout_scores(rows: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(rows.where(F.col("holdout")))
 
 
-def train_recipe(lines_df: DataFrame, dataset: str, recipe: str, model_path: str) -> DataFrame:
-    """Train one recipe on one dataset, save it, and report holdout accuracy."""
+def train_recipe(lines_df: DataFrame, dataset: str, recipe: str, model_path: str, **settings) -> DataFrame:
+    """Train one recipe on one dataset, save it, and report holdout accuracy; ``settings`` as in ``fit_recipe``."""
     rows, width = training_set(lines_df, dataset)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = fit_recipe(rows, recipe, dataset, width, model_path)
+        model = fit_recipe(rows, recipe, dataset, width, model_path, **settings)
         report = metrics.holdout_accuracy(holdout_scores(rows, model))
         return metrics.materialize(
             report.select(F.lit(dataset).alias("dataset"), "total", "correct", "accuracy", "error", "error_percent")

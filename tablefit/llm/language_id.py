@@ -153,7 +153,7 @@ def learn(labelled: DataFrame, sample_bytes: int = 8_000_000) -> ContextTrees |
     """Context trees from a sample of ``labelled`` (doc_id, lang, text) rows; None without any.
 
     About ``sample_bytes`` of whole texts are used, as many of each language,
-    but at least LEAST_DOCS documents of each, or all it has. They are picked by
+    but LEAST_DOCS documents of each where those fit into its part, and at least one. They are picked by
     the hash of doc_id, or of the text without one; copies of a text count once.
     So the trees stay small enough for every executor, whatever the size of the table.
     """
@@ -163,7 +163,10 @@ def learn(labelled: DataFrame, sample_bytes: int = 8_000_000) -> ContextTrees |
         return None
     place = unit_interval(F.lit("sample"), F.coalesce("doc_id", F.xxhash64("text")))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    firsts = labelled.select("lang", place.alias("place")).withColumn("row", first).where(F.col("row") <= LEAST_DOCS)
+    firsts = labelled.select("lang", place.alias("place"), F.octet_length("text").alias("size"))
+    firsts = firsts.withColumn("row", first).where(F.col("row") <= LEAST_DOCS)
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy("row").rowsBetween(Window.unboundedPreceding, -1))
+    firsts = firsts.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < sample_bytes / len(sizes))
     least = {r.lang: r.place for r in firsts.groupBy("lang").agg(F.max("place").alias("place")).collect()}
     shares = {lang: max(least[lang], sample_bytes / len(sizes) / size) for lang, size in sizes.items()}
     up_to = F.create_map(*[F.lit(x) for share in shares.items() for x in share])
@@ -182,7 +185,11 @@ def learn(labelled: DataFrame, sample_bytes: int = 8_000_000) -> ContextTrees |
 
 
 def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
-    """Add lang_pred and score to ``docs`` (text, ...); ``und`` and 0 for texts without a letter, and without trees."""
+    """Add lang_pred and score to ``docs`` (text, ...); ``und`` and 0 for texts without a letter, and without trees.
+
+    Columns of these names are replaced, others stay.
+    """
+    docs = docs.drop("lang_pred", "score")
     unknown = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     if trees is None:
         return docs.select("*", unknown.alias("_found")).select(*docs.columns, "_found.*")

@@ -29,6 +29,10 @@ BOILERPLATE = (
     "terms of use",
     "use of cookies",
 )
+#: Longer lines are text, even if such a phrase is in them.
+PHRASE_LINE = 200
+#: Columns that ``clean_lines`` adds.
+ADDED = ("clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "lost", "kept")
 #: Words in the windows that are looked up for repetition.
 WINDOW = 5
 
@@ -66,28 +70,32 @@ def repeated_words(tokens: Column) -> Column:
     return F.when(starts < 1, F.lit(0).cast("long")).otherwise(counted)
 
 
-def good_line(line: Column) -> Column:
+def good_line(line: Column, phrase_line: int = PHRASE_LINE) -> Column:
     """False for lines of punctuation, navigation or boilerplate.
 
     Punctuation: symbols or doubled exclamation and question marks come with
     more than one word in five, or a line has no letter or digit. Navigation: as many
     separators between short labels. Boilerplate: a listed phrase in a line
-    of at most 200 characters.
+    of at most ``phrase_line`` characters.
     """
     n_words = F.regexp_count(line, F.lit(WORD))
     marks = F.regexp_count(line, F.lit(r"[#*$%&<>]+|[!?]{2,}|[|»›•·]"))
-    phrase = (F.char_length(line) <= 200) & F.lower(line).rlike("|".join(BOILERPLATE))
+    phrase = (F.char_length(line) <= phrase_line) & F.lower(line).rlike("|".join(BOILERPLATE))
     return ~((marks * 5 > n_words) | phrase | ~line.rlike(r"[\p{L}\p{N}]"))
 
 
-def clean_lines(docs: DataFrame, max_lost: float = 0.5, max_repeated: float = 0.2, min_words: int = 10) -> DataFrame:
+def clean_lines(
+    docs: DataFrame, max_lost: float = 0.5, max_repeated: float = 0.2, min_words: int = 10, phrase_line: int = PHRASE_LINE
+) -> DataFrame:
     """Clean ``text`` of ``docs`` and say which documents to keep.
 
     Adds clean_text (good lines joined), n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, lost (the share of the
     characters in lines that were removed) and kept. A null text counts as
-    empty; it fails for its length. Other columns stay as they are.
+    empty; it fails for its length. Columns of the added names are replaced,
+    others stay as they are.
     """
+    docs = docs.drop(*ADDED)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
     measured = let(
@@ -103,7 +111,7 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.5, max_repeated: float = 0.
         lambda x: F.struct(
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             F.char_length(F.array_join(x, "")).alias("chars"),
-            F.array_join(F.filter(x, good_line), "\n").alias("clean_text"),
+            F.array_join(F.filter(x, lambda line: good_line(line, phrase_line)), "\n").alias("clean_text"),
         ),
     )
     left = F.char_length(F.replace("_lines.clean_text", F.lit("\n"), F.lit("")))

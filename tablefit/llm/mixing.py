@@ -1,11 +1,13 @@
 """Mixing sources to target shares by repeating or leaving out whole documents.
 
 Every document of a source should be taken ``target / source size`` times on
-average. Its whole part is certain; the fractional rest is rounded by the
-pivotal method: two documents at a time exchange expected words until one of
-them has a whole number of copies, which keeps the source's expected total.
-Groups of documents are rounded side by side, and the one document that stays
-fractional in each group goes on to the next level of a reduction tree.
+average. Its whole part is certain; the fractional rest is rounded by a
+pivotal method: a document and the pool of smaller ones exchange expected
+words until the document has a whole number of copies, which keeps the
+source's expected total. Large documents settle first, so what they leave is
+spread over many small ones. Groups of documents are rounded side by side, and
+the one document that stays fractional in each goes on to the next level of a
+reduction tree.
 """
 
 from __future__ import annotations
@@ -51,41 +53,51 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, total_share: float = 1.5,
     return levels.select("source", "n_docs", "source_size", target.alias("target"))
 
 
-def _exchange(state: Column, item: Column, seed: int) -> Column:
-    """One pivotal step: ``state.open`` and ``item`` exchange expected words until one is whole."""
+def _settle(state: Column, item: Column, seed: int) -> Column:
+    """One pivotal step: ``item`` and the pool of those after it exchange expected words until it is whole.
 
-    def step(pair: Column) -> Column:
-        a, b = pair["a"], pair["b"]
-        up = F.least((1 - a["p"]) * a["weight"], b["p"] * b["weight"])
-        down = F.least(a["p"] * a["weight"], (1 - b["p"]) * b["weight"])
-        rises = unit_interval(F.lit(seed), a["doc_id"], b["doc_id"], a["p"]) * (up + down) < down
-        a_up, b_down = (1 - a["p"]) * a["weight"], b["p"] * b["weight"]
-        a_down, b_up = a["p"] * a["weight"], (1 - b["p"]) * b["weight"]
-        new_a = F.when(rises, F.when(a_up <= b_down, 1.0).otherwise(a["p"] + up / a["weight"])).otherwise(
-            F.when(a_down <= b_up, 0.0).otherwise(a["p"] - down / a["weight"])
-        )
-        new_b = F.when(rises, F.when(b_down <= a_up, 0.0).otherwise(b["p"] - up / b["weight"])).otherwise(
-            F.when(b_up <= a_down, 1.0).otherwise(b["p"] + down / b["weight"])
-        )
-        return F.struct(a.withField("p", new_a).alias("a"), b.withField("p", new_b).alias("b"))
+    ``state`` holds the expected words of the item and the pool (``left``) and
+    their weight. Where the pool cannot make up for one of the two outcomes,
+    the item takes the other one.
+    """
+    lacks, exceeds = item["weight"] - state["left"], state["left"] - (state["weight"] - item["weight"])
+    drawn = unit_interval(F.lit(seed), F.lit("settle"), item["doc_id"], item["size"]) * state["weight"] < state["left"]
+    taken = F.when((lacks <= 0) & (exceeds <= 0), drawn).otherwise(lacks < exceeds).cast("double")
 
-    def settle(pair: Column) -> Column:
-        a_whole = (pair["a"]["p"] <= 0) | (pair["a"]["p"] >= 1)
+    def settled(p: Column) -> Column:
         return F.struct(
-            F.concat(state["done"], F.array(F.when(a_whole, pair["a"]).otherwise(pair["b"]))).alias("done"),
-            F.when(a_whole, pair["b"]).otherwise(pair["a"]).alias("open"),
+            F.concat(state["done"], F.array(item.withField("p", p))).alias("done"),
+            (state["left"] - p * item["weight"]).alias("left"),
+            (state["weight"] - item["weight"]).alias("weight"),
         )
 
-    both = let(F.struct(state["open"].alias("a"), item.alias("b")), step)
-    return let(both, settle)
+    return let(taken, settled)
+
+
+def _round_group(items: Column, is_last: Column, seed: int) -> Column:
+    """``items``, from large to small, rounded but for one (``open``), which takes over what is left.
+
+    In the last group of a source that is the smallest document, before that
+    one of middling size, so that the next level has words to exchange.
+    """
+    place = F.when(is_last, F.size(items) - 1).otherwise(F.floor(F.size(items) / 2).cast("int"))
+    total = lambda value: F.aggregate(items, F.lit(0.0), lambda n, x: n + value(x))
+    start = F.struct(
+        F.filter(items, lambda x: F.lit(False)).alias("done"),
+        total(lambda x: x["p"] * x["weight"]).alias("left"),
+        total(lambda x: x["weight"]).alias("weight"),
+    )
+    rounded = F.aggregate(F.filter(items, lambda x, i: i != place), start, lambda state, x: _settle(state, x, seed))
+    last = F.get(items, place)
+    return let(rounded, lambda r: F.struct(r["done"].alias("done"), last.withField("p", r["left"] / last["weight"]).alias("open")))
 
 
 def copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """How often to take each document of ``docs`` (doc_id, source, size).
 
     Returns the rows of ``docs`` with source_size, target and copies. The
-    copies' words of a source differ from its target by less than one
-    document. Results depend on the seed and the rows only, not on how they
+    copies' words of a source come as near to its target as its smaller
+    documents can make up for the larger ones. Results depend on the seed and the rows only, not on how they
     are partitioned. Equal rows are rounded as one and get equal copies; empty
     documents get copies like any others but do not take part in exchanges.
     """
@@ -113,15 +125,9 @@ def copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     still_open, groups = units.where("fractional"), units.agg(F.max("n_groups")).first()[0] or 0
     while groups:
         item = F.struct(*fields)
-        # Large documents first: the one left open in the end is then a small one.
         order = F.struct((-F.col("weight")).alias("size"), F.xxhash64(F.lit(seed), "doc_id"), item.alias("item"))
         level = still_open.groupBy(*keys).agg(F.sort_array(F.collect_list(order))["item"].alias("items"))
-        nothing = F.array_remove(F.slice("items", 1, 0), F.get("items", F.lit(0)))
-        fold = F.aggregate(
-            F.slice("items", 2, F.greatest(F.size("items") - 1, F.lit(0))),
-            F.struct(nothing.alias("done"), F.get("items", F.lit(0)).alias("open")),
-            lambda state, x: _exchange(state, x, seed),
-        )
+        fold = _round_group(F.col("items"), F.col("n_groups") <= 1, seed)
         level = stored(level.select(*keys, fold.alias("fold")), "mix-level")
         finished.append(level.select(*keys, F.inline("fold.done")))
         still_open = level.select(*keys, "fold.open.*")
@@ -130,7 +136,9 @@ def copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
             finished.append(still_open.withColumn("p", last.cast("double")))
             break
         groups = -(-groups // GROUP_ROWS)
-        still_open = still_open.withColumn("group", F.floor(F.col("group") / GROUP_ROWS))
+        still_open = still_open.withColumn("group", F.floor(F.col("group") / GROUP_ROWS)).withColumn(
+            "n_groups", F.ceil(F.col("n_groups") / GROUP_ROWS)
+        )
     columns = ["doc_id", "source", "size", "source_size", "target"]
     parts = [
         part.select(*columns, (F.col("whole") + F.col("p")).cast("long").alias("copies"), "rows") for part in finished

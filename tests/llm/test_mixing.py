@@ -34,6 +34,26 @@ def test_sources_reach_their_targets(spark):
     assert mix(sizes.repartition(7)) == got
 
 
+def test_a_few_large_documents_are_made_up_for(spark):
+    # Half of the words of each source are in two documents; the small ones bring it to its target all the same.
+    rows = [(1000 * k + i, f"s{k}", 4000 if i < 2 else 1 + i * 7919 % 90) for k in range(8) for i in range(180)]
+    sizes = spark.createDataFrame(rows, LAYOUT)
+    taken, target = defaultdict(int), {}
+    for r in mixing.copies(sizes, mixing.source_targets(sizes)).collect():
+        assert r.copies in (int(r.target / r.source_size), -int(-r.target // r.source_size))
+        taken[r.source] += r.copies * r["size"]
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] for s in target)
+
+
+def test_documents_are_taken_as_often_as_their_share(spark):
+    sizes = spark.createDataFrame([(i, "only", 5 + i % 40) for i in range(300)], LAYOUT)
+    targets = mixing.source_targets(sizes, total_share=0.3)
+    runs = [mixing.copies(sizes, targets, seed).groupBy((mixing.F.col("size") > 25).alias("large")).agg(mixing.F.avg("copies").alias("n")) for seed in range(6)]
+    for large in (True, False):
+        assert sum(r.n for run in runs for r in run.collect() if r.large == large) / 6 == pytest.approx(0.3, abs=0.06)
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], LAYOUT)
     assert mixing.copies(none, mixing.source_targets(none)).count() == 0

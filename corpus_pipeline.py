@@ -21,36 +21,50 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop lines that three or more documents share from all but one of them, and count characters anew."""
-    cleaned = line_dedup.drop_lines(docs, line_dedup.drop_bitmaps(docs))
-    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    texts = docs.select("doc_id", "text", F.struct(*others).alias("others"))
+    cleaned = line_dedup.drop_lines(texts, line_dedup.drop_bitmaps(texts))
+    cleaned = cleaned.select("doc_id", "text", F.char_length("text").cast("long").alias("n_chars"), "others.*")
+    return cleaned.select(docs.columns)
 
 
-def one_text_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a doc_id; of rows that give one doc_id different texts, those with the longest."""
+def one_row_each(docs: DataFrame, *key: str) -> DataFrame:
+    """One row of ``docs`` for each value of ``key``; which one does not depend on how rows are partitioned."""
+    rest = F.struct(*[c for c in docs.columns if c not in key])
+    return docs.groupBy(*key).agg(F.max(rest).alias("rest")).select(*key, "rest.*").select(docs.columns)
+
+
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number, ``_text_id``, that is the same for equal rows and differs between texts of one doc_id.
+
+    It is the doc_id for the longest text of each. Others, and rows without a
+    doc_id, get larger numbers, one for each distinct text and doc_id.
+    """
     known = docs.where("doc_id is not null")
     text_print = F.struct(F.coalesce(F.char_length("text"), F.lit(-1)).alias("n"), F.xxhash64("text").alias("hash"))
     prints = known.select("doc_id", text_print.alias("p")).groupBy("doc_id").agg(F.min("p").alias("least"), F.max("p").alias("_longest"))
     # Stored, so that its size is known: it is mostly empty, and then the texts need not be moved for it.
     unclear = stored(prints.where("least != _longest").select("doc_id", "_longest"), "ids-with-texts")
-    return known.join(unclear, "doc_id", "left").where(F.coalesce(text_print == F.col("_longest"), F.lit(True))).select(docs.columns)
-
-
-def one_row_each(docs: DataFrame, key: str) -> DataFrame:
-    """One row of ``docs`` for each value of ``key``; which one does not depend on how rows are partitioned."""
-    rest = F.struct(*[c for c in docs.columns if c != key])
-    return docs.groupBy(key).agg(F.max(rest).alias("rest")).select(key, "rest.*").select(docs.columns)
+    marked = known.join(unclear, "doc_id", "left").withColumn("_main", F.coalesce(text_print == F.col("_longest"), F.lit(True)))
+    main = marked.where("_main").select(*docs.columns, F.col("doc_id").alias("_text_id"))
+    others = marked.join(unclear.select("doc_id"), "doc_id", "left_semi").where(~F.col("_main")).select(docs.columns)
+    others = one_row_each(others.unionByName(docs.where("doc_id is null")), "doc_id", "text")
+    after = (known.agg(F.max("doc_id")).first()[0] or 0) + 1
+    others = stored(others.withColumn("_text_id", F.monotonically_increasing_id() + after), "other-texts")
+    return main.unionByName(others)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one row for the smallest doc_id of each group of similar documents.
+    """Keep one row of each group of similar texts: that of the smallest doc_id, if any has one.
 
-    Rows without a doc_id are compared with each other only, and one is kept of each distinct text.
+    Different texts with one doc_id are documents of their own, and so are
+    those without a doc_id.
     """
-    known = one_text_each(docs)
-    groups = similar_documents.similar_groups(known.select("doc_id", "text"))
-    copies = groups.where("component_id < doc_id").select("doc_id").hint("merge")  # too many to broadcast
-    kept = one_row_each(known, "doc_id").join(copies, "doc_id", "left_anti").select(docs.columns)
-    return kept.unionByName(one_row_each(docs.where("doc_id is null"), "text"))
+    texts = numbered_texts(docs)
+    groups = similar_documents.similar_groups(texts.select(F.col("_text_id").alias("doc_id"), "text"))
+    copies = groups.where("component_id < doc_id").select(F.col("doc_id").alias("_text_id"))
+    copies = copies.hint("merge")  # too many to broadcast
+    return one_row_each(texts, "_text_id").join(copies, "_text_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -13,10 +13,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# The fields behind an ML vector column: type 0 is sparse.
-_ENTRIES = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
-
-
 def sparse_vector(size: Column | str | int, indices: Column | str, values: Column | str) -> Column:
     """ML vector of ``size`` slots from its entries: ``values[i]`` at ``indices[i]`` (0-based), 0 elsewhere.
 
@@ -26,7 +22,7 @@ def sparse_vector(size: Column | str | int, indices: Column | str, values: Colum
     """
     size_c = F.lit(size) if isinstance(size, int) else _col(size)
     fields = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(0).cast("tinyint").alias("type"),  # sparse
         size_c.cast("int").alias("size"),
         _col(indices).cast("array<int>").alias("indices"),
         _col(values).cast("array<double>").alias("values"),
@@ -36,11 +32,6 @@ def sparse_vector(size: Column | str | int, indices: Column | str, values: Colum
     return F.from_json(text, StructType([StructField("v", VectorUDT())]))["v"]
 
 
-def vector_entries(vector: Column | str) -> Column:
-    """Fields size, indices and values of a sparse ML vector, with the zeros that it states."""
-    return F.from_json(F.to_json(F.struct(_col(vector).alias("v"))), f"v {_ENTRIES}")["v"]
-
-
 def dense_from_pairs(size: Column | str | int, indices: Column | str, values: Column | str) -> Column:
     """Dense array of ``size`` doubles: ``values[i]`` at ``indices[i]`` (0-based), 0 elsewhere.
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tablefit import storage
 from tablefit.functions.split import holdout_flag
-from tablefit.functions.vectors import dense_from_pairs, vector_entries
+from tablefit.functions.vectors import dense_from_pairs
 from tablefit.operators import learners, metrics
 from tablefit.operators.features import fit_label_index, label_decoder, pca, vector_indexer
 from tablefit.operators.models import load_model, model_width, newest_model, save_model
@@ -462,38 +462,26 @@ def vector_index_lines(lines_df: DataFrame, dataset: str, max_categories: int =
 
 
 def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
-    """lines in ``before``, and changed: those that ``after`` lacks, by label, indices and values with repeats counted."""
-    line = ["label", "indices", "values"]
+    """lines in ``before`` by dataset, and changed: those that ``after`` lacks, by label, indices and values with repeats counted."""
+    line = ["dataset", "label", "indices", "values"]
     b = before.groupBy(*line).agg(F.count(F.lit(1)).alias("nb"))
     a = after.groupBy(*line).agg(F.count(F.lit(1)).alias("na"))
     missing = F.greatest(F.col("nb") - F.coalesce("na", F.lit(0)), F.lit(0))
-    return b.join(a, line, "left").agg(F.sum("nb").alias("lines"), F.sum(missing).alias("changed"))
+    return b.join(a, line, "left").groupBy("dataset").agg(F.sum("nb").alias("lines"), F.sum(missing).alias("changed"))
 
 
 def roundtrip_check(lines_df: DataFrame, out_path: str) -> DataFrame:
-    """Write every dataset's valid lines as LIBSVM text, read the text back with
-    Spark's LIBSVM reader at the same width, and count lines that changed.
+    """Write every dataset's valid lines as LIBSVM text, read the text again, and count lines that changed.
 
-    Lines are compared as multisets of label, indices and values, so a written
-    zero that is lost counts: a line is changed when it occurs fewer times
-    after the trip.
+    A line is changed when its label, indices and values occur fewer times
+    after the trip, so a written zero that is lost counts. The text is read as
+    lines of the table are, as Spark's LIBSVM source leaves out written zeros.
     """
-    spark = lines_df.sparkSession
-    parsed = libsvm.valid_lines(lines_df).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        text = parsed.select("dataset", libsvm.to_text(parsed).alias("text"))
-        libsvm.write_text(text, out_path, partition_by="dataset")
-        widths = {r["dataset"]: int(r["width"]) for r in _widths(parsed).collect()}
-        results = []
-        for dataset, width in sorted(widths.items()):
-            before = parsed.where(F.col("dataset") == dataset)
-            after = libsvm.read_files(spark, f"{out_path}/dataset={dataset}", width)
-            after = after.withColumn("entries", vector_entries("features")).select("label", "entries.*")
-            row = changed_lines(before, after).first()
-            results.append((dataset, int(row["lines"] or 0), int(row["changed"] or 0)))
-    finally:
-        parsed.unpersist()
-    return spark.createDataFrame(results, "dataset string, lines long, changed long")
+    parsed = libsvm.valid_lines(lines_df)
+    text = parsed.select("dataset", libsvm.to_text(parsed).alias("text"))
+    libsvm.write_text(text, out_path, partition_by="dataset")
+    written = lines_df.sparkSession.read.schema("value string, dataset string").text(out_path)
+    return changed_lines(parsed, libsvm.parse_lines(written, "value"))
 
 
 # ---------------------------------------------------------------- jobs over a tables folder

@@ -164,13 +164,13 @@ def text_logistic_train(spark: SparkSession, tables: str) -> DataFrame:
     return train_classifier(documents(spark, tables), stages_path, model_path)
 
 
-def text_model(spark: SparkSession, tables: str) -> PipelineModel:
-    """The saved text classifier, trained first when it is not there yet."""
-    return load_model(spark, newest_model(spark, "text_logistic", tables, lambda: text_logistic_train(spark, tables)))
+def text_model_path(spark: SparkSession, tables: str) -> str:
+    """Folder of the newest saved text classifier, trained first when there is none."""
+    return newest_model(spark, "text_logistic", tables, lambda: text_logistic_train(spark, tables))
 
 
 def text_logistic_score(spark: SparkSession, tables: str) -> DataFrame:
-    return score_documents(documents(spark, tables), text_model(spark, tables))
+    return score_documents(documents(spark, tables), load_model(spark, text_model_path(spark, tables)))
 
 
 def text_unfitted_save_reload(spark: SparkSession, tables: str) -> DataFrame:

@@ -520,9 +520,13 @@ def weather_linear_train(spark: SparkSession, tables: str) -> DataFrame:
     return train_rain_ridge(weather(spark, tables), _new_model_path(spark, "weather_linear", tables))
 
 
+def weather_tree_path(spark: SparkSession, tables: str) -> str:
+    """Folder of the newest saved weather tree, trained first when there is none."""
+    return _saved_path(spark, tables, "weather_tree", weather_tree_train)
+
+
 def weather_tree_model(spark: SparkSession, tables: str) -> PipelineModel:
-    """The saved weather tree, trained first when it is not there yet."""
-    return _saved_model(spark, tables, "weather_tree", weather_tree_train)
+    return load_model(spark, weather_tree_path(spark, tables))
 
 
 def weather_tree_score(spark: SparkSession, tables: str) -> DataFrame:
@@ -552,7 +556,7 @@ def weather_learner_agreement(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weather_tree_nodes(spark: SparkSession, tables: str) -> DataFrame:
-    return tree_nodes(spark, _saved_path(spark, tables, "weather_tree", weather_tree_train))
+    return tree_nodes(spark, weather_tree_path(spark, tables))
 
 
 def weather_forest_nodes(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import Tokenizer
 
 from tablefit.functions import dense_from_pairs, lower_non_null, split_bucket, split_rows, yes_no
-from tablefit.functions.vectors import sparse_vector, vector_entries
+from tablefit.functions.vectors import sparse_vector
 from tablefit.plans import text as text_plan
 
 
@@ -97,10 +97,10 @@ def test_split_rows_is_disjoint_and_complete(spark):
 def test_sparse_vectors_keep_entries_exactly(spark):
     entries = [(5, [0, 3], [0.0, -0.1]), (100_000, [7, 99_999], [1e-310, float("inf")]), (3, [], []), (4, [1], [float("nan")]), (2, None, None)]
     df = spark.createDataFrame(entries, "n int, i array<int>, v array<double>").withColumn("vector", sparse_vector("n", "i", "v"))
-    got = df.select("vector", vector_entries("vector").alias("e")).collect()
+    got = df.select("vector").collect()
     for (size, indices, values), row in zip(entries, got):
         if indices is None:
             assert row.vector is None
         else:
-            assert (row.vector.size, row.vector.indices.tolist(), row.e.indices) == (size, indices, indices)
-            assert repr(row.vector.values.tolist()) == repr(values) == repr(row.e["values"])
+            assert (row.vector.size, row.vector.indices.tolist()) == (size, indices)
+            assert repr(row.vector.values.tolist()) == repr(values)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tablefit.operators.models import load_model
 from tablefit.plans import documents, libsvm, sensors, text, tumor, weather
 
 
@@ -311,7 +312,7 @@ def test_accuracy_agrees_with_spark_evaluator(spark, tables):
 
 
 def test_text_scores_ignore_letter_case(spark, tables):
-    model = text.text_model(spark, tables)
+    model = load_model(spark, text.text_model_path(spark, tables))
     # Made-up documents: the same words in different letter case.
     docs = spark.createDataFrame(
         [(1, "Velushmun YANIXQUI loanlo", None), (2, "velushmun yanixqui LOANLO", None), (3, "", None), (4, "", None)],
@@ -334,10 +335,10 @@ def test_copied_test_lines_score_like_their_training_twins(spark, tables):
 
 
 def test_lost_written_zeros_count_as_changed(spark):
-    schema = "label double, indices array<int>, values array<double>"
-    before = spark.createDataFrame([(1.0, [0, 1], [0.0, 2.0])] * 2 + [(0.0, [], [])], schema)
-    after = spark.createDataFrame([(1.0, [0, 1], [0.0, 2.0]), (1.0, [1], [2.0]), (0.0, [], [])], schema)
-    assert tuple(libsvm.changed_lines(before, after).first()) == (3, 1)
+    schema = "dataset string, label double, indices array<int>, values array<double>"
+    before = spark.createDataFrame([("a", 1.0, [0, 1], [0.0, 2.0])] * 2 + [("a", 0.0, [], [])], schema)
+    after = spark.createDataFrame([("a", 1.0, [0, 1], [0.0, 2.0]), ("a", 1.0, [1], [2.0]), ("a", 0.0, [], [])], schema)
+    assert tuple(libsvm.changed_lines(before, after).first()) == ("a", 3, 1)
 
 
 def test_results_stay_readable_after_a_second_run(spark, tables):
@@ -348,3 +349,16 @@ def test_results_stay_readable_after_a_second_run(spark, tables):
     nodes = weather.weather_tree_nodes(spark, tables)
     weather.weather_tree_train(spark, tables)
     assert nodes.count() > 1
+
+
+def test_forest_reports_keep_their_laws(spark, tables):
+    r = weather.weather_forest_train(spark, tables).first()
+    assert r["correct"] + r["wrong"] == r["total"] > 0 and r["correct"] == round(r["accuracy"] * r["total"])
+    assert abs(r["tp"] + r["tn"] - r["accuracy"]) < 1e-12 and abs(r["fp"] + r["fn"] - r["error"]) < 1e-12
+    assert r["accuracy"] >= max(r["tp"] + r["fn"], r["tn"] + r["fp"])
+    scores = weather.weather_forest_score(spark, tables)
+    assert scores.where("prob_yes < 0 or prob_yes > 1 or (prob_yes > 0.5) != (predicted_label = 'Yes')").count() == 0
+    r = tumor.tumor_forest_train(spark, tables).first()
+    held_out = tumor.complete_rows(tumor.typed(tumor.samples(spark, tables).distinct())).where(tumor.holdout_flag("sample_id"))
+    counts = [n for _, n in held_out.groupBy("diagnosis").count().collect()]
+    assert sum(counts) == r["total"] and r["accuracy"] >= max(counts) / sum(counts)

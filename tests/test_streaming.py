@@ -4,17 +4,20 @@ nothing missing and nothing twice, and the result equals the batch job."""
 from __future__ import annotations
 
 import os
+import pathlib
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from oracle import canonical
 
+from tablefit import storage
+from tablefit.operators.models import load_model
 from tablefit.plans import text as text_plan
 from tablefit.plans import weather as weather_plan
 from tablefit.sources import delimited
 from tablefit.sources.tables import read_table
-from tablefit.streaming import convert, observations, scoring
+from tablefit.streaming import convert, jobs, observations, scoring
 
 
 def _split_table(src: str, dst: str, parts: int) -> list[str]:
@@ -101,7 +104,7 @@ def test_weather_scores_stream_equals_batch(spark, data_root, tmp_path):
 
 def test_text_scores_stream_equals_batch(spark, data_root, tmp_path):
     tables = f"{data_root}/odd"
-    model = text_plan.text_model(spark, tables)
+    model = load_model(spark, text_plan.text_model_path(spark, tables))
     landing = tmp_path / "landing"
     landing.mkdir()
     _split_table(f"{tables}/text_docs.parquet", str(landing), 3)
@@ -173,3 +176,31 @@ def test_daily_accuracy_ignores_late_rows_in_any_order(spark, data_root, tmp_pat
     right = ok & (raw["obs_id"].map(predicted).str.strip().str.lower() == label)
     hits = day[right].dt.date.astype(str).value_counts().to_dict()
     assert {d: v[1] for d, v in got.items()} == {d: hits.get(d, 0) for d in counts}
+
+
+STREAMED = [
+    ("delimited_lines", jobs.libsvm_stream_convert, ["line_id", "text"]),
+    ("text_docs", jobs.text_stream_score, ["doc_id"]),
+    ("weather_obs", jobs.weather_stream_score, ["obs_id"]),
+    ("weather_obs", jobs.weather_stream_upsert, ["station_id", "day", "obs_id"]),
+    ("weather_obs", jobs.weather_stream_daily_accuracy, ["day", "rows"]),
+]
+
+
+@pytest.mark.parametrize(("name", "job", "columns"), STREAMED, ids=[job.__name__ for _, job, _ in STREAMED])
+def test_a_later_run_reads_only_new_files(spark, tables, tmp_path, name, job, columns):
+    whole, grows, full = spark.read.parquet(f"{tables}/{name}.parquet"), tmp_path / "grows", tmp_path / "full"
+    first, second = whole.randomSplit([0.7, 0.3], seed=4)
+    first.coalesce(1).write.parquet(f"{grows}/{name}.parquet")
+    whole.coalesce(1).write.parquet(f"{full}/{name}.parquet")
+    streams = pathlib.Path(storage.work_root(spark)) / "streams"
+    known = set(streams.glob("*"))
+    early = job(spark, str(grows))
+    rows = early.count()
+    (folder,) = set(streams.glob("*")) - known
+    assert len({p.name for p in folder.rglob("batch=*")}) == 1
+    second.coalesce(1).write.mode("append").parquet(f"{grows}/{name}.parquet")
+    both = job(spark, str(grows))
+    assert set(streams.glob("*")) - known == {folder} and len({p.name for p in folder.rglob("batch=*")}) == 2
+    assert early.count() == rows <= both.count()
+    assert _rows(both, columns) == _rows(job(spark, str(full)), columns)

@@ -198,18 +198,26 @@ def multiclass_confusion(lines_df: DataFrame, dataset: str, model: PipelineModel
 # ---------------------------------------------------------------- scoring
 
 
-def score_lines(lines_df: DataFrame, dataset: str, model: PipelineModel, kind: str = "test") -> DataFrame:
+def score_lines(lines_df: DataFrame, dataset: str, model: PipelineModel, kind: str = "test",
+                on_invalid: str = "skip", extra: tuple[str, ...] = ()) -> DataFrame:
     """Class probabilities, predicted index and decoded label for each valid line.
 
     The vector width comes from the model. Lines with an index beyond it, or
-    with a category value the model never saw, are skipped.
+    with a category value the model never saw, are skipped; with
+    ``on_invalid="error"`` they fail the job instead. ``extra`` names further
+    columns of the parsed lines to return.
     """
+    if on_invalid not in ("skip", "error"):
+        raise ValueError(f"on_invalid must be skip or error, not {on_invalid}")
     width = model_width(model)
     for stage in model.stages:
         if isinstance(stage, VectorIndexerModel):
-            stage.set(stage.handleInvalid, "skip")
+            stage.set(stage.handleInvalid, on_invalid)
     parsed = libsvm.valid_lines(lines_df, dataset, kind)
     fits = F.coalesce(F.array_max("indices"), F.lit(-1)) < F.lit(width)
+    if on_invalid == "error":
+        message = F.concat(F.lit(f"an index is beyond the model's {width} slots in line "), F.col("line_id").cast("string"))
+        fits = F.when(fits, True).otherwise(F.raise_error(message).cast("boolean"))
     rows = libsvm.with_vector(parsed.where(fits), width).withColumnRenamed("label", "line_label")
     scored = model.transform(rows)
     return scored.select(
@@ -218,6 +226,7 @@ def score_lines(lines_df: DataFrame, dataset: str, model: PipelineModel, kind: s
         vector_to_array("probability").alias("probability"),
         F.col("prediction").cast("double").alias("prediction"),
         "predicted_label",
+        *extra,
     )
 
 

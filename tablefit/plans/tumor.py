@@ -7,13 +7,16 @@ split by ``sample_id`` keeps all examinations of a sample on one side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit import storage
-from tablefit.functions.split import holdout_flag
+from tablefit.functions.split import holdout_flag, split_bucket
 from tablefit.operators import learners, metrics
 from tablefit.operators.clean import check_features
 from tablefit.operators.features import assembler, fit_label_index, label_index_table
@@ -100,6 +103,31 @@ def train_forest(raw: DataFrame, model_path: str, features: list[str] | None = N
         rows.unpersist()
 
 
+def review_diagnoses(clean: DataFrame, folds: int = 3) -> DataFrame:
+    """Add the ``probability`` of each row's own diagnosis by a forest that never saw that patient.
+
+    Patients are dealt into ``folds`` by their id, and each fold is judged by a
+    forest of the others. ``doubtful`` marks probabilities below a half; both
+    are null where the other folds lack a diagnosis.
+    """
+    rows = clean.withColumn("_fold", split_bucket("sample_id", "fold", folds)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        judged = []
+        for fold in range(folds):
+            rest, own = rows.where(F.col("_fold") != fold), rows.where(F.col("_fold") == fold)
+            probability = F.lit(None).cast("double")
+            known = sorted(r[LABEL] for r in rest.select(LABEL).distinct().collect())
+            if len(known) > 1:
+                index = F.array_position(F.array(*map(F.lit, known)), F.col(LABEL)).cast("int") - 1
+                stages = [assembler(MEASUREMENTS, "features"), learners.forest(num_trees=10, max_depth=3)]
+                own = Pipeline(stages=stages).fit(rest.withColumn("label_index", index.cast("double"))).transform(own)
+                probability = F.get(vector_to_array("probability"), index)
+            judged.append(own.select(*clean.columns, probability.alias("probability")))
+    finally:
+        rows.unpersist()
+    return reduce(DataFrame.unionByName, judged).withColumn("doubtful", F.col("probability") < 0.5)
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 
@@ -117,3 +145,10 @@ def tumor_label_index(spark: SparkSession, tables: str) -> DataFrame:
     """Diagnosis labels as decimal text with their row counts and frequency index."""
     raw = samples(spark, tables)
     return label_index_table(raw.select(F.col(LABEL).cast("double").alias(LABEL)), LABEL)
+
+
+def tumor_diagnosis_review(spark: SparkSession, tables: str) -> DataFrame:
+    """All diagnoses with their probabilities; the doubtful ones are also written to a review table."""
+    judged = review_diagnoses(clean_table(samples(spark, tables)))
+    judged.where("doubtful").write.parquet(storage.new_run(spark, "tables", "tumor_review", tables))
+    return judged

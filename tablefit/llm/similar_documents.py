@@ -1,25 +1,26 @@
 """Groups of documents that share most of their word shingles.
 
-Documents are first put into groups by a rare meeting point: one of their
-smallest shingle hashes. For each group, the union of its members' shingles
-bounds how much a member can share with any other. Only members above the
-bound are opened and compared, as products of document-by-shingle matrices.
-That is done twice: on samples of the shingles, to bring similar documents
-together, and then on all shingles of the documents in each family.
-
-Two documents with a similarity of 0.75 miss each other in the first step with
-a probability of about one in a million, as both would have to hold almost
-none of their common shingles among their smallest; no group is cut short.
+All shingles have one fixed order, those of few documents first. Documents
+with a similarity of 0.75 then share one of the first quarter of their
+shingles, so only documents that meet there are compared, and a passage that
+many texts share brings none of them together.
+
+Documents that meet are partitioned into groups, and those in a group are
+compared with each other and with a few representatives of groups that were
+split. What is linked then forms the final groups, whose unions of leading
+shingles are stored. A document has still to be compared with another group
+only if it shares a shingle with the group's union; the group is opened if the
+union of all its shingles holds enough of the document's. No pair is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.llm.common import stored
@@ -28,10 +29,12 @@ from tablefit.sources.tables import read_table
 
 #: Words in a shingle, and the percentage of all shingles of two documents that linked ones share.
 WORDS, PERCENT = 5, 75
-#: Smallest hashes kept of a document, how many of them are meeting points, and how many must be common.
-SAMPLE, MEETING, COMMON = 32, 12, 10
-#: Documents compared at a time, shingles multiplied at a time, and rows of small groups handled in one call.
-BLOCK, COLUMNS, CELL = 1024, 4096, 1000
+#: Counters for how many documents hold a shingle; shingles with one counter share its place in the order.
+SLOTS = 1 << 17
+#: Documents of a group compared at a time, and about how many of a split group join each of its parts.
+BLOCK, REPRESENTATIVES = 1024, 16
+#: Shingles multiplied at a time, and rows of small groups handled in one call.
+COLUMNS, CELL = 4096, 1000
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
@@ -78,18 +81,41 @@ def shingles(text: str | None, block: int = 1 << 16) -> np.ndarray:
     return np.unique(_mix(runs + np.uint64(span)).view(np.int64))
 
 
-def summarise(texts: pd.Series) -> pd.DataFrame:
-    """Number of shingles, two sums that tell sets apart, and the smallest hashes of each text."""
+def slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def shingle_loads(docs: DataFrame) -> np.ndarray:
+    """How many shingles of all documents fall to each counter. Its size is fixed, whatever the table's."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        loads = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                found = [slots(shingles(text)) for text in batch["text"].iloc[start : start + 1000]]
+                loads += np.bincount(np.concatenate(found), minlength=SLOTS)
+        held = np.flatnonzero(loads)
+        yield pd.DataFrame({"slot": held, "n": loads[held]})
+
+    counts = docs.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    loads = np.zeros(SLOTS, np.int64)
+    loads[counts["slot"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    return loads
+
+
+def leading(hashes: np.ndarray, loads: np.ndarray) -> np.ndarray:
+    """The first shingles in the common order, as many as two similar sets cannot both lack."""
+    needed = -(-PERCENT * len(hashes) // 100)
+    return hashes[np.argsort(loads[slots(hashes)], kind="stable")[: len(hashes) - needed + 1]] if len(hashes) else hashes
+
+
+def summarise(texts: pd.Series, loads: np.ndarray) -> pd.DataFrame:
+    """Number of shingles, two sums that tell sets apart, and the leading shingles of each text."""
     rows = []
     for text in texts:
         s = shingles(text)
-        rows.append((len(s), int(s.sum()), int(np.bitwise_xor.reduce(_mix(s.view(np.uint64)).view(np.int64))), s[:SAMPLE]))
-    return pd.DataFrame(rows, columns=["n_shingles", "print1", "print2", "sample"])
-
-
-def share_samples(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether documents with samples of ``a`` and ``b`` hashes, ``common`` of them equal, may be similar."""
-    return common * SAMPLE >= COMMON * np.minimum(a, b)
+        rows.append((len(s), int(s.sum()), int(np.bitwise_xor.reduce(_mix(s.view(np.uint64)).view(np.int64))), leading(s, loads)))
+    return pd.DataFrame(rows, columns=["n_shingles", "print1", "print2", "leading"])
 
 
 def share_shingles(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -97,7 +123,7 @@ def share_shingles(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarr
     return 100 * common >= PERCENT * (a + b - common)
 
 
-def link(ids: np.ndarray, sets: list[np.ndarray], similar: Callable) -> list[tuple[int, int]]:
+def link(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Each document that is similar to another one, with the smallest id its links lead to within the group."""
     sizes = np.array([len(s) for s in sets], np.float64)
     row = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
@@ -105,7 +131,7 @@ def link(ids: np.ndarray, sets: list[np.ndarray], similar: Callable) -> list[tup
     # A document shares at most what the rest of the group's union has of it.
     shared = holders[column] > 1
     bound = np.bincount(row[shared], minlength=len(sets))
-    opened = similar(bound, sizes, np.maximum(bound, sizes.min()))
+    opened = share_shingles(bound, sizes, np.maximum(bound, sizes.min()))
     if opened.sum() < 2:
         return []
     shared &= opened[row]
@@ -120,7 +146,7 @@ def link(ids: np.ndarray, sets: list[np.ndarray], similar: Callable) -> list[tup
         matrix = np.zeros((len(ids), min(COLUMNS, int(column[-1]) + 1 - first)), np.float32)
         matrix[row[here], column[here] - first] = 1
         common += matrix @ matrix.T
-    linked = similar(common.astype(np.float64), sizes[:, None], sizes[None, :])
+    linked = share_shingles(common.astype(np.float64), sizes[:, None], sizes[None, :])
     found, left = [], np.ones(len(ids), bool)
     for i in range(len(ids)):
         if left[i]:
@@ -135,39 +161,86 @@ def link(ids: np.ndarray, sets: list[np.ndarray], similar: Callable) -> list[tup
     return found
 
 
-def link_groups(members: DataFrame, to_set: Callable, similar: Callable) -> DataFrame:
-    """Links (a, b) within the groups of ``members`` (group, group_size, id, content).
+def link_group(rows: pd.DataFrame) -> list[tuple[int, int]]:
+    """Links within a group, or between a group and the documents that query it.
 
-    Small groups share a call. A group of more than BLOCK documents is dealt
-    into blocks, and each pair of its blocks is a call of its own, so that no
-    task holds a large group and none of its documents is left out.
+    Queries of which the union of the group's shingles holds too little are left out.
     """
-    blocks = F.ceil(F.col("group_size") / BLOCK).cast("int")
+    sets, query = [shingles(text) for text in rows["text"]], rows["query"].to_numpy()
+    if query.any():
+        union = np.unique(np.concatenate([s for s, q in zip(sets, query, strict=True) if not q]))
+        held = np.array([np.isin(s, union, assume_unique=True).sum() if q else 0 for s, q in zip(sets, query, strict=True)])
+        sizes = np.array([len(s) for s in sets])
+        kept = ~query | (100 * held >= PERCENT * sizes)
+        if not kept[query].any():
+            return []
+        rows, sets = rows[kept], [s for s, k in zip(sets, kept, strict=True) if k]
+    return link(rows["id"].to_numpy(), sets) if len(sets) > 1 else []
+
+
+def link_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) within the groups of ``members`` (group, group_size, id, query); small groups share a call."""
     n_cells = max(1, members.count() // CELL)
-    placed = members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    cell = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(n_cells))).otherwise(F.col("group"))
-    tiles = placed.select(
-        (F.col("blocks") > 1).alias("large"),
-        cell.alias("cell"),
-        "group",
-        "id",
-        "content",
-        "own",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
+    large = F.col("group_size") > CELL // 10
+    cell = F.when(large, F.xxhash64("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(n_cells)))
+    # The ids grow with the table, so they are never broadcast.
+    placed = members.select(large.alias("large"), cell.alias("cell"), "group", "id", "query").hint("merge").join(texts, "id")
 
     def one_call(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        rows = rows.sort_values("group", kind="stable")
-        groups, ids, sets = rows["group"].to_numpy(), rows["id"].to_numpy(), [to_set(x) for x in rows["content"]]
-        ends = np.flatnonzero(np.append(groups[1:] != groups[:-1], True)) + 1
-        for begin, end in zip(np.append(0, ends[:-1]), ends, strict=True):
-            if end - begin > 1:
-                found += link(ids[begin:end], sets[begin:end], similar)
+        found = [pair for _, group in rows.groupby("group", sort=False) for pair in link_group(group)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    tile = (F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return tiles.groupBy("large", "cell", *tile).applyInPandas(one_call, "a long, b long")
+    return placed.groupBy("large", "cell").applyInPandas(one_call, "a long, b long")
+
+
+def parts(size: str) -> Column:
+    """Number of parts of at most about BLOCK documents."""
+    return F.ceil(F.col(size) / BLOCK).cast("int")
+
+
+def part_of(key: str, size: str) -> Column:
+    return F.pmod(F.xxhash64(key), parts(size)).cast("int")
+
+
+def first_groups(meetings: DataFrame) -> DataFrame:
+    """Put each document with those that share its most frequent leading shingle: id, group, group_size, query.
+
+    Large groups are split. About REPRESENTATIVES of their documents join
+    every part, so that similar parts become linked.
+    """
+    homes = meetings.groupBy("id").agg(F.max(F.struct("n", "shingle")).alias("home")).select("id", "home.shingle")
+    sized = homes.join(homes.groupBy("shingle").agg(F.count("*").alias("size")), "shingle").where("size > 1")
+    everywhere = (parts("size") > 1) & (F.pmod(F.xxhash64("id", F.lit("representative")), F.col("size")) < REPRESENTATIVES)
+    places = F.when(everywhere, F.sequence(F.lit(0), parts("size") - 1)).otherwise(F.array(part_of("id", "size")))
+    placed = sized.select("id", "size", "shingle", F.explode(places).alias("part"))
+    group = F.concat_ws(":", "shingle", "part").alias("group")
+    return placed.select("id", group, F.least("size", F.lit(BLOCK)).alias("group_size"), F.lit(False).alias("query"))
+
+
+def open_groups(meetings: DataFrame, families: DataFrame) -> DataFrame:
+    """Groups of linked documents, each with the documents outside that share a shingle with its union.
+
+    ``families`` (id, family) says what is linked or was compared already. Of
+    two families, documents of the smaller query the groups of the larger.
+    """
+    sizes = families.groupBy("family").agg(F.count("*").alias("size"))
+    ranked = families.join(sizes, "family").select("id", F.struct("size", "family").alias("rank"), part_of("id", "size").alias("part"))
+    ranked = stored(ranked, "ranked-documents")
+    met = meetings.select("id", "shingle").join(ranked, "id")
+    # Only shingles at which families meet matter, and the largest family at a shingle asks nothing there.
+    top = met.groupBy("shingle").agg(F.max("rank").alias("top"), F.min("rank").alias("least")).where("least < top")
+    met = stored(met.join(top.select("shingle", "top"), "shingle"), "meeting-families")
+    unions = stored(met.select("shingle", F.col("rank").alias("group_rank"), F.col("part").alias("group_part")).distinct(), "group-unions")
+    asked = met.where("rank < top").select("shingle", "id", "rank").join(unions, "shingle").where("rank < group_rank")
+    asked = stored(asked.select("id", "group_rank", "group_part").distinct(), "group-queries")
+    # Many queries of one group are split; each part gets the whole group.
+    turns = asked.groupBy("group_rank", "group_part").agg(F.count("*").alias("n"))
+    group = F.concat_ws(":", "group_rank.family", "group_part", "turn").alias("group")
+    size = (F.least("group_rank.size", F.lit(BLOCK)) + F.least("n", F.lit(BLOCK))).alias("group_size")
+    queries = asked.join(turns, ["group_rank", "group_part"]).withColumn("turn", part_of("id", "n"))
+    inside = ranked.select("id", F.col("rank").alias("group_rank"), F.col("part").alias("group_part"))
+    inside = inside.join(turns, ["group_rank", "group_part"]).withColumn("turn", F.explode(F.sequence(F.lit(0), parts("n") - 1)))
+    return queries.select("id", group, size, F.lit(True).alias("query")).union(inside.select("id", group, size, F.lit(False).alias("query")))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -178,28 +251,38 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     Texts without words are linked with nothing. Rows without a doc_id are not
     linked and have no component; rows with one doc_id are one document.
     """
-    summary = F.pandas_udf(summarise, "n_shingles long, print1 long, print2 long, sample array<long>")
-    found = docs.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*")
-    summaries = stored(found, "shingle-samples")
+    loads = docs.sparkSession.sparkContext.broadcast(shingle_loads(docs))
+
+    @F.pandas_udf("n_shingles long, print1 long, print2 long, leading array<long>")
+    def summary(texts: pd.Series) -> pd.DataFrame:
+        return summarise(texts, loads.value)
+
+    summaries = stored(docs.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*"), "leading-shingles")
     same = ["n_shingles", "print1", "print2"]
     # Copies with equal sets are one from here on.
-    classes = summaries.where("doc_id is not null and n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("id"), F.first("sample").alias("sample")
-    )
+    classes = summaries.where("doc_id is not null and n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     classes = stored(classes, "shingle-classes")
-    points = classes.select("id", F.explode(F.slice("sample", 1, MEETING)).alias("group"))
-    met = points.groupBy("group").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    members = points.join(met, "group").join(classes.select("id", F.col("sample").alias("content")), "id")
-    families = components(link_groups(stored(members, "meeting-points"), lambda x: x, share_samples))
-    families = families.union(families.select("component", "component").distinct())
-    sizes = families.groupBy("component").agg(F.count("*").alias("group_size"))
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("node"), F.col("text").alias("content"))
-    # The ids grow with the table, so they are never broadcast.
-    relatives = families.join(sizes, "component").hint("merge").join(texts, "node")
-    relatives = relatives.select(F.col("component").alias("group"), "group_size", F.col("node").alias("id"), "content")
-    linked = components(link_groups(stored(relatives, "families"), shingles, share_shingles))
+    firsts = summaries.select(F.col("doc_id").alias("id"), *same, "leading").join(classes, ["id", *same], "left_semi")
+    # Counted and joined where they lie, so that the shingles move once.
+    points = firsts.select("id", F.explode("leading").alias("shingle")).repartition("shingle")
+    met = points.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    meetings = stored(points.join(met, "shingle"), "meetings")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
+    texts = stored(texts.join(meetings.select("id").distinct().hint("merge"), "id", "left_semi"), "meeting-texts")
+
+    groups = stored(first_groups(meetings), "first-groups")
+    links = stored(link_groups(groups, texts), "first-links")
+    linked = components(links)
+    linked = linked.union(linked.select("component", "component").distinct()).withColumnRenamed("node", "id")
+    # A document without links belongs with those that it was compared with.
+    compared = groups.groupBy("id").agg(F.min("group").alias("group"))
+    family = F.coalesce(F.concat(F.lit("linked "), F.col("component").cast("string")), "group", F.concat(F.lit("only "), F.col("id").cast("string")))
+    families = meetings.select("id").distinct().join(compared, "id", "left").join(linked, "id", "left").select("id", family.alias("family"))
+    more = link_groups(stored(open_groups(meetings, families), "opened-groups"), texts)
+    linked = components(links.union(more))
     return (
-        summaries.join(classes.select(*same, "id"), same, "left")
+        summaries.select("doc_id", *same)
+        .join(classes, same, "left")
         .join(linked.withColumnRenamed("node", "id"), "id", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "id", "doc_id")).alias("component_id"))
     )

@@ -1,16 +1,16 @@
 """Groups of documents that share most of their word shingles.
 
 All shingles have one fixed order, those of few documents first. Documents
-with a similarity of 0.75 then share one of the first quarter of their
-shingles, so only documents that meet there are compared, and a passage that
-many texts share brings none of them together.
+with a similarity of 0.75 then share about a tenth of their shingles within
+the first three eighths, so only documents that meet there so often are
+compared, and a passage that many texts share brings none of them together.
 
 Documents that meet are partitioned into groups, and those in a group are
 compared with each other and with a few representatives of groups that were
 split. What is linked then forms the final groups, whose unions of leading
 shingles are stored. A document has still to be compared with another group
-only if it shares a shingle with the group's union; the group is opened if the
-union of all its shingles holds enough of the document's. No pair is missed.
+only if it shares that many with the group's union; the group is opened, and
+compared if the union of all its shingles holds enough. No pair is missed.
 """
 
 from __future__ import annotations
@@ -104,9 +104,20 @@ def shingle_loads(docs: DataFrame) -> np.ndarray:
 
 
 def leading(hashes: np.ndarray, loads: np.ndarray) -> np.ndarray:
-    """The first shingles in the common order, as many as two similar sets cannot both lack."""
-    needed = -(-PERCENT * len(hashes) // 100)
-    return hashes[np.argsort(loads[slots(hashes)], kind="stable")[: len(hashes) - needed + 1]] if len(hashes) else hashes
+    """The first shingles in the common order, so many that similar sets share ``meetings_needed`` of them."""
+    n = len(hashes)
+    shared = -(-PERCENT * n // 100)
+    return hashes[np.argsort(loads[slots(hashes)], kind="stable")[: n - shared + 1 + n // 8]] if n else hashes
+
+
+def meetings_needed(n_shingles: str) -> Column:
+    """Leading shingles that a set shares with any similar one.
+
+    Similar sets of a and b shingles share at least PERCENT of 100 of each, so
+    all but the last of these, less one for each further leading shingle, lie
+    among the leading ones of both: 1 + a // 8 or 1 + b // 8, whichever is less.
+    """
+    return 1 + F.floor(F.ceil(F.col(n_shingles) * PERCENT / 100) / 8)
 
 
 def summarise(texts: pd.Series, loads: np.ndarray) -> pd.DataFrame:
@@ -226,13 +237,14 @@ def open_groups(meetings: DataFrame, families: DataFrame) -> DataFrame:
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
     ranked = families.join(sizes, "family").select("id", F.struct("size", "family").alias("rank"), part_of("id", "size").alias("part"))
     ranked = stored(ranked, "ranked-documents")
-    met = meetings.select("id", "shingle").join(ranked, "id")
+    met = meetings.select("id", "shingle", "needed").join(ranked, "id")
     # Only shingles at which families meet matter, and the largest family at a shingle asks nothing there.
     top = met.groupBy("shingle").agg(F.max("rank").alias("top"), F.min("rank").alias("least")).where("least < top")
     met = stored(met.join(top.select("shingle", "top"), "shingle"), "meeting-families")
     unions = stored(met.select("shingle", F.col("rank").alias("group_rank"), F.col("part").alias("group_part")).distinct(), "group-unions")
-    asked = met.where("rank < top").select("shingle", "id", "rank").join(unions, "shingle").where("rank < group_rank")
-    asked = stored(asked.select("id", "group_rank", "group_part").distinct(), "group-queries")
+    asked = met.where("rank < top").select("shingle", "id", "needed", "rank").join(unions, "shingle").where("rank < group_rank")
+    asked = asked.groupBy("id", "needed", "group_rank", "group_part").agg(F.count("*").alias("shared")).where("shared >= needed")
+    asked = stored(asked.select("id", "group_rank", "group_part"), "group-queries")
     # Many queries of one group are split; each part gets the whole group.
     turns = asked.groupBy("group_rank", "group_part").agg(F.count("*").alias("n"))
     group = F.concat_ws(":", "group_rank.family", "group_part", "turn").alias("group")
@@ -266,7 +278,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # Counted and joined where they lie, so that the shingles move once.
     points = firsts.select("id", F.explode("leading").alias("shingle")).repartition("shingle")
     met = points.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    meetings = stored(points.join(met, "shingle"), "meetings")
+    meetings = stored(points.join(met, "shingle"), "shared-shingles")
+    needed = classes.select("id", meetings_needed("n_shingles").alias("needed"))
+    often = meetings.groupBy("id").agg(F.count("*").alias("shared")).join(needed, "id").where("shared >= needed")
+    meetings = stored(meetings.join(often.select("id", "needed"), "id"), "meetings")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
     texts = stored(texts.join(meetings.select("id").distinct().hint("merge"), "id", "left_semi"), "meeting-texts")
 

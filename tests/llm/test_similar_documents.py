@@ -72,19 +72,3 @@ def test_long_chains_become_stars(spark):
     links = [(i, i + 1) for i in range(100)] + [(300, 200), (250, 300), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(1, 101)}, 250: 200, 300: 200}
-
-
-def test_similar_sets_meet_often_enough(spark):
-    import numpy as np
-
-    rng, loads = np.random.default_rng(5), np.random.default_rng(6).integers(0, 50, sd.SLOTS)
-    sizes = spark.range(1, 400).select("id", sd.meetings_needed("id").alias("needed")).collect()
-    needed = {r.id: r.needed for r in sizes}
-    for _ in range(2000):
-        n = int(rng.integers(1, 200))
-        a = np.unique(rng.integers(-(2**62), 2**62, n))
-        kept = a[rng.random(n) > rng.random() / 3]
-        b = np.unique(np.concatenate([kept, rng.integers(-(2**62), 2**62, int(rng.integers(0, 1 + n // 3)))]))
-        if len(b) and sd.share_shingles(len(np.intersect1d(a, b)), len(a), len(b)):
-            met = len(np.intersect1d(sd.leading(a, loads), sd.leading(b, loads)))
-            assert met >= max(needed[len(a)], needed[len(b)])

@@ -84,7 +84,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 10, block_rows:
     parallel = queries.sparkSession.sparkContext.defaultParallelism
     down = max(1, -(-n_queries * 4 // block_rows))
     across = max(-(-n_candidates // block_rows), min(parallel, -(-n_candidates // 1024)), 1)
-    own, all_of = (lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))), (lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    # Both sides number their blocks as ints: rows whose keys differ in type are dealt to different tasks and never meet.
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     width = F.size("embedding").alias("width")
     rows = queries.select("vec_id", "embedding", width, own(down).alias("row"), all_of(across).alias("column"))
     columns = candidates.select("vec_id", "embedding", width, own(across).alias("column"), all_of(down).alias("row"))

@@ -37,3 +37,21 @@ def test_all_neighbours_are_found(spark):
         assert got == want
     assert nearest(queries.limit(0), table).count() == 0
     assert nearest(queries, table.where("vec_id < 3")).where("query_id = 0").count() == len([i for i in (1, 2) if i in good])
+
+
+def test_blocks_meet_in_whatever_task_they_are(spark):
+    vectors = np.random.default_rng(3).normal(size=(400, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # as for tables too large for one task
+    try:
+        got = {(r.query_id, r.vec_id) for r in nearest(table.where("vec_id % 20 = 0"), table, k=5, block_rows=32).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    want = set()
+    for q in range(0, 400, 20):
+        distance = np.linalg.norm(vectors - vectors[q], axis=1)
+        distance[q] = np.inf
+        want |= {(q, int(i)) for i in np.argsort(distance)[:5]}
+    assert got == want

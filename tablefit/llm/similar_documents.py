@@ -1,15 +1,19 @@
 """Groups of documents that share most of their word shingles.
 
-Documents are first put into groups by a rare meeting point: one of their
-smallest shingle hashes. For each group, the union of its members' shingles
-bounds how much a member can share with any other. Only members above the
-bound are opened and compared, as products of document-by-shingle matrices.
-That is done twice: on samples of the shingles, to bring similar documents
-together, and then on all shingles of the documents in each family.
+Documents are first put into groups by a rare meeting point: a hash of their
+sample of smallest shingle hashes. Similar documents share many of the sample,
+so they also share one of its rarest hashes, and those of a passage that many
+documents quote bring nobody together. For each group, the union of its
+members' shingles bounds how much a member can share with any other. Only
+members above the bound are opened and compared, as products of
+document-by-shingle matrices. That is done twice: on the samples, to bring
+similar documents together, and then on all shingles of the documents in each
+family.
 
 Two documents with a similarity of 0.75 miss each other in the first step with
-a probability of about one in a million, as both would have to hold almost
-none of their common shingles among their smallest; no group is cut short.
+a probability below one in a million, as both would have to hold almost none
+of their common shingles among their smallest; up to 66 shingles none do. No
+group is cut short.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.llm.common import stored
@@ -28,8 +32,8 @@ from tablefit.sources.tables import read_table
 
 #: Words in a shingle, and the percentage of all shingles of two documents that linked ones share.
 WORDS, PERCENT = 5, 75
-#: Smallest hashes kept of a document, how many of them are meeting points, and how many must be common.
-SAMPLE, MEETING, COMMON = 32, 12, 10
+#: Smallest hashes kept of a document, and how many of them similar long documents have in common at least.
+SAMPLE, COMMON = 32, 10
 #: Documents compared at a time, shingles multiplied at a time, and rows of small groups handled in one call.
 BLOCK, COLUMNS, CELL = 1024, 4096, 1000
 
@@ -87,9 +91,20 @@ def summarise(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "print1", "print2", "sample"])
 
 
+def least_common(n: Column) -> Column:
+    """How many hashes of its sample a document of ``n`` shingles has in common with the sample of any similar one.
+
+    At most n * (100 - PERCENT) / PERCENT shingles of both are not common. Long
+    documents could have all of those among their smallest; COMMON is what
+    chance leaves them.
+    """
+    whole = F.ceil(n * PERCENT / 100)
+    return F.least(whole, F.greatest(F.lit(COMMON), SAMPLE - F.floor(n * (100 - PERCENT) / PERCENT))).cast("long")
+
+
 def share_samples(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether documents with samples of ``a`` and ``b`` hashes, ``common`` of them equal, may be similar."""
-    return common * SAMPLE >= COMMON * np.minimum(a, b)
+    """Whether documents may be similar whose samples have ``common`` equal hashes and need ``a`` and ``b`` of them."""
+    return common >= np.maximum(a, b)
 
 
 def share_shingles(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -97,10 +112,22 @@ def share_shingles(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarr
     return 100 * common >= PERCENT * (a + b - common)
 
 
-def link(ids: np.ndarray, sets: list[np.ndarray], similar: Callable) -> list[tuple[int, int]]:
-    """Each document that is similar to another one, with the smallest id its links lead to within the group."""
-    sizes = np.array([len(s) for s in sets], np.float64)
-    row = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
+def needed_and_sample(content: np.ndarray) -> tuple[int, np.ndarray]:
+    return content[0], content[1:]
+
+
+def size_and_shingles(text: str) -> tuple[int, np.ndarray]:
+    found = shingles(text)
+    return len(found), found
+
+
+def link(ids: np.ndarray, measured: list[tuple[int, np.ndarray]], similar: Callable) -> list[tuple[int, int]]:
+    """Each document that is similar to another one, with the smallest id its links lead to within the group.
+
+    ``measured`` holds a number for ``similar`` and a set of hashes for each document.
+    """
+    sizes, sets = np.array([m for m, _ in measured], np.float64), [s for _, s in measured]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # A document shares at most what the rest of the group's union has of it.
     shared = holders[column] > 1
@@ -135,39 +162,81 @@ def link(ids: np.ndarray, sets: list[np.ndarray], similar: Callable) -> list[tup
     return found
 
 
-def link_groups(members: DataFrame, to_set: Callable, similar: Callable) -> DataFrame:
-    """Links (a, b) within the groups of ``members`` (group, group_size, id, content).
-
-    Small groups share a call. A group of more than BLOCK documents is dealt
-    into blocks, and each pair of its blocks is a call of its own, so that no
-    task holds a large group and none of its documents is left out.
-    """
-    blocks = F.ceil(F.col("group_size") / BLOCK).cast("int")
-    n_cells = max(1, members.count() // CELL)
-    placed = members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    cell = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(n_cells))).otherwise(F.col("group"))
-    tiles = placed.select(
-        (F.col("blocks") > 1).alias("large"),
-        cell.alias("cell"),
-        "group",
-        "id",
-        "content",
-        "own",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
+def compare(tiles: DataFrame, measure: Callable, similar: Callable) -> DataFrame:
+    """Links (a, b) within the groups of ``tiles`` (cell, low, high, group, id, content); equal first three share a call."""
 
     def one_call(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         rows = rows.sort_values("group", kind="stable")
-        groups, ids, sets = rows["group"].to_numpy(), rows["id"].to_numpy(), [to_set(x) for x in rows["content"]]
+        groups, ids, sets = rows["group"].to_numpy(), rows["id"].to_numpy(), [measure(x) for x in rows["content"]]
         ends = np.flatnonzero(np.append(groups[1:] != groups[:-1], True)) + 1
         for begin, end in zip(np.append(0, ends[:-1]), ends, strict=True):
             if end - begin > 1:
                 found += link(ids[begin:end], sets[begin:end], similar)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    tile = (F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return tiles.groupBy("large", "cell", *tile).applyInPandas(one_call, "a long, b long")
+    return tiles.groupBy("cell", "low", "high").applyInPandas(one_call, "a long, b long")
+
+
+def link_groups(members: DataFrame, measure: Callable, similar: Callable) -> DataFrame:
+    """Links (a, b) within the groups of ``members`` (group, group_size, id, content) that connect all similar documents.
+
+    Small groups share a call. A group of more than BLOCK documents is dealt
+    into blocks twice, at random, and each block is a call of its own. That
+    connects the members of a large family of copies. Only documents outside
+    the group's largest connected part then meet all others, block by block, so
+    no task holds a large group, copies are not moved once for each block, and
+    no pair that could connect two parts is left out.
+    """
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    dealt = lambda n, *salt: F.pmod(F.xxhash64("id", *salt), n).cast("int")
+    n_cells, rows = max(1, members.count() // CELL), ("group", "id", "content")
+    small = members.where(F.col("group_size") <= BLOCK)
+    small = small.select(F.pmod(F.xxhash64("group"), F.lit(n_cells)).alias("cell"), F.lit(-1).alias("low"), F.lit(-1).alias("high"), *rows)
+    large = members.where(F.col("group_size") > BLOCK)
+    deals = large.withColumn("low", F.explode(F.array(F.lit(0), F.lit(1))))
+    deals = deals.select(F.col("group").alias("cell"), "low", dealt(blocks(F.col("group_size")), "group", "low").alias("high"), *rows)
+    links = compare(small.unionByName(deals), measure, similar)
+    if large.isEmpty():
+        return links
+    links = stored(links, "links-in-blocks")
+    parts = components(links).withColumnRenamed("node", "id")
+    placed = large.select("group", "group_size", "id").join(parts, "id", "left").withColumn("part", F.coalesce("component", "id"))
+    placed = stored(placed.drop("component"), "parts-of-groups")
+    sizes = placed.groupBy("group", "group_size", "part").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("group", "group_size").agg(F.max(F.struct("n", "part")).alias("main")).where("main.n < group_size")
+    # Blocks of the other documents come first; those of the main part meet them, but not one another.
+    others, mains = blocks(F.col("group_size") - F.col("main.n")), blocks(F.col("main.n"))
+    is_main = F.col("part") == F.col("main.part")
+    placed = placed.join(main.drop("group_size"), "group").select(
+        "group",
+        "id",
+        F.when(is_main, others + dealt(mains)).otherwise(dealt(others)).alias("own"),
+        F.explode(F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1)).alias("other"),
+    )
+    tiles = placed.join(large.select(*rows), ["group", "id"]).select(
+        F.col("group").alias("cell"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *rows
+    )
+    return links.unionByName(compare(tiles, measure, similar))
+
+
+def meeting_points(classes: DataFrame) -> DataFrame:
+    """Members (group, group_size, id, content) of groups in which all similar documents of ``classes`` meet.
+
+    Of the sample's hashes that other documents have too, in order of rarity,
+    all but the last few are meeting points: as many are left out as similar
+    documents have in common, less one. ``content`` is that number of common
+    hashes, and then the hashes.
+    """
+    hashes = classes.select("id", least_common(F.col("n_shingles")).alias("needed"), F.explode("sample").alias("hash"))
+    held = hashes.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = hashes.join(held, "hash").groupBy("id", "needed").agg(F.sort_array(F.collect_list(F.struct("holders", "hash"))).alias("shared"))
+    shared = stored(shared.where(F.size("shared") >= F.col("needed")).select("id", "needed", "shared.hash"), "shared-hashes")
+    rare = F.slice("hash", F.lit(1), (F.size("hash") - F.col("needed") + 1).cast("int"))
+    points = shared.select("id", F.explode(rare).alias("group"))
+    met = points.groupBy("group").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    content = shared.select("id", F.concat(F.array("needed"), "hash").alias("content"))
+    return points.join(met, "group").join(content, "id").select("group", "group_size", "id", "content")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -187,17 +256,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("sample").alias("sample")
     )
     classes = stored(classes, "shingle-classes")
-    points = classes.select("id", F.explode(F.slice("sample", 1, MEETING)).alias("group"))
-    met = points.groupBy("group").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    members = points.join(met, "group").join(classes.select("id", F.col("sample").alias("content")), "id")
-    families = components(link_groups(stored(members, "meeting-points"), lambda x: x, share_samples))
+    members = stored(meeting_points(classes), "meeting-points")
+    families = components(link_groups(members, needed_and_sample, share_samples))
     families = families.union(families.select("component", "component").distinct())
     sizes = families.groupBy("component").agg(F.count("*").alias("group_size"))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("node"), F.col("text").alias("content"))
     # The ids grow with the table, so they are never broadcast.
     relatives = families.join(sizes, "component").hint("merge").join(texts, "node")
     relatives = relatives.select(F.col("component").alias("group"), "group_size", F.col("node").alias("id"), "content")
-    linked = components(link_groups(stored(relatives, "families"), shingles, share_shingles))
+    linked = components(link_groups(stored(relatives, "families"), size_and_shingles, share_shingles))
     return (
         summaries.join(classes.select(*same, "id"), same, "left")
         .join(linked.withColumnRenamed("node", "id"), "id", "left")

@@ -72,3 +72,20 @@ def test_long_chains_become_stars(spark):
     links = [(i, i + 1) for i in range(100)] + [(300, 200), (250, 300), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(1, 101)}, 250: 200, 300: 200}
+
+
+def recorded(monkeypatch):
+    """The tables that the search stores, by name."""
+    tables, stored = {}, sd.stored
+    monkeypatch.setattr(sd, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    return tables
+
+
+def test_a_common_passage_brings_no_documents_together(spark, monkeypatch):
+    rng = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(14))
+    own = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(40))
+    table = spark.createDataFrame([(i, f"{own()} {passage}") for i in range(80)], "doc_id long, text string")
+    tables = recorded(monkeypatch)
+    assert sd.similar_groups(table).where("component_id != doc_id").isEmpty()
+    assert tables["meeting-points"].isEmpty()

@@ -89,3 +89,13 @@ def test_a_common_passage_brings_no_documents_together(spark, monkeypatch):
     tables = recorded(monkeypatch)
     assert sd.similar_groups(table).where("component_id != doc_id").isEmpty()
     assert tables["meeting-points"].isEmpty()
+
+
+def test_a_large_family_is_not_moved_once_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(sd, "BLOCK", 16)
+    words = [f"w{i}" for i in range(200)]
+    table = spark.createDataFrame([(i, " ".join([*words, f"end{i}"])) for i in range(160)], "doc_id long, text string")
+    tables, moved, compare = recorded(monkeypatch), [], sd.compare
+    monkeypatch.setattr(sd, "compare", lambda tiles, *how: moved.append(tiles.count()) or compare(tiles, *how))
+    assert {r.component_id for r in sd.similar_groups(table).collect()} == {0}
+    assert sum(moved) <= 3 * (tables["meeting-points"].count() + tables["families"].count())

@@ -14,7 +14,7 @@ from tablefit.operators.clean import complete, one_per_key
 from tablefit.operators.features import assembler
 from tablefit.operators.models import load_model, save_model
 from tablefit.plans.weather import forest_learner, weather
-from tablefit.plans.weather_history import HISTORY, MEASUREMENTS, latest_observations, with_history
+from tablefit.plans.weather_history import HISTORY, MEASUREMENTS, latest_measurements, with_history
 
 TARGET = "risk_mm"  # the next day's rainfall
 
@@ -45,7 +45,7 @@ def train_rain_amount(raw: DataFrame, tree_path: str, forest_path: str) -> DataF
 def forecast_rows(raw: DataFrame) -> DataFrame:
     """Complete rows of the latest observations with features known on their day, and ``label`` 1 for rain on the next."""
     features = [*MEASUREMENTS, *HISTORY]
-    rows = with_history(latest_observations(raw)).select("day", "rain_tomorrow", *features)
+    rows = with_history(latest_measurements(raw)).select("day", "rain_tomorrow", *features)
     rows = rows.where(complete(rows, features) & F.col("rain_tomorrow").isNotNull())
     label = F.when(F.col("rain_tomorrow") == "Yes", 1.0).otherwise(0.0)
     return rows.select(F.year("day").alias("year"), label.alias("label_index"), *features)
@@ -59,12 +59,13 @@ def retrain_yearly(rows: DataFrame, path: str) -> DataFrame:
     the table ``rounds`` names the current one. Returns that table.
     """
     spark, rounds, champion = rows.sparkSession, [], None
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    packed = assembler([*MEASUREMENTS, *HISTORY], "features")
+    rows = packed.transform(rows).select("year", "label_index", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        years = sorted(r["year"] for r in rows.select("year").distinct().collect())
-        for year in years[1:]:
+        sizes = dict(sorted(rows.groupBy("year").count().collect()))
+        for year in list(sizes)[1:]:
             train, test = rows.where(F.col("year") < year), rows.where(F.col("year") == year)
-            challenger = Pipeline(stages=[assembler([*MEASUREMENTS, *HISTORY], "features"), forest_learner()]).fit(train)
+            challenger = forest_learner().fit(train)
             report = metrics.holdout_accuracy(challenger.transform(test), num_classes=2).first()
             held = None
             if champion is not None:
@@ -72,8 +73,9 @@ def retrain_yearly(rows: DataFrame, path: str) -> DataFrame:
             promoted = held is None or report["accuracy"] > held
             model_path = None
             if promoted:
-                champion, model_path = challenger, save_model(challenger, f"{path}/model-{year}")
-            rounds.append((year, train.count(), report["total"], report["majority_share"], report["accuracy"], held, promoted, model_path))
+                champion, model_path = challenger, save_model(PipelineModel([packed, challenger]), f"{path}/model-{year}")
+            train_rows = sum(n for earlier, n in sizes.items() if earlier < year)
+            rounds.append((year, train_rows, report["total"], report["majority_share"], report["accuracy"], held, promoted, model_path))
     finally:
         rows.unpersist()
     schema = (

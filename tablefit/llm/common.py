@@ -12,6 +12,8 @@ from tablefit import storage
 SPACES = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Bits of one bitmap that ``bitmap_construct_agg`` builds, and bits for each value that ``divide`` looks for.
+BITMAP, SPREAD = 32768, 16
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,3 +47,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = storage.run_path(df.sparkSession, "tables", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def divide(rows: DataFrame, column: str, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``column`` is surely none of ``values`` (one column), and the others.
+
+    The others hold every row with one of the values, and about one in SPREAD
+    of the rest. Tasks get two bytes for each value and no row is moved, so a
+    join that needs few of many wide rows can move just the others.
+    """
+    maps = values.count() * SPREAD // BITMAP + 1
+    place = lambda c: F.pmod(F.xxhash64(c, F.lit(maps)), F.lit(maps * BITMAP))
+    places = values.select(place(F.col(values.columns[0])).alias("place"))
+    bitmaps = places.groupBy(F.floor(F.col("place") / BITMAP).alias("_map")).agg(
+        F.bitmap_construct_agg(F.col("place") % BITMAP).alias("_bits")
+    )
+    own = place(F.col(column))
+    byte = F.substring(F.col("_bits"), (F.floor(own % BITMAP / 8) + 1).cast("int"), F.lit(1))
+    found = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (own % 8).cast("int")) == 1
+    match = (F.floor(own / BITMAP) == F.col("_map")) & found
+    return tuple(rows.join(F.broadcast(bitmaps), match, how) for how in ("left_anti", "left_semi"))

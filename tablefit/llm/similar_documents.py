@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.llm.common import stored
+from tablefit.llm.common import divide, stored
 from tablefit.llm.components import components
 from tablefit.sources.tables import read_table
 
@@ -261,6 +261,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     families = families.union(families.select("component", "component").distinct())
     sizes = families.groupBy("component").agg(F.count("*").alias("group_size"))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("node"), F.col("text").alias("content"))
+    # Most documents have no family, and their texts stay where they are.
+    _, texts = divide(texts, "node", families.select("node"))
     # The ids grow with the table, so they are never broadcast.
     relatives = families.join(sizes, "component").hint("merge").join(texts, "node")
     relatives = relatives.select(F.col("component").alias("group"), "group_size", F.col("node").alias("id"), "content")

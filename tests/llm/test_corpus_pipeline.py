@@ -25,6 +25,17 @@ def test_repeated_rows_and_near_copies_are_kept_once(spark):
     assert sorted([(r.doc_id, r.text) for r in kept.collect()], key=str) == sorted(want, key=str)
 
 
+def test_texts_move_only_where_copies_are_near(spark, monkeypatch):
+    rows = [(i, prose(f"t{i}-", 30)) for i in range(400)]
+    rows += [(i + 400, f"{text} end") for i, text in rows[:40]] + rows[50:53]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    moved, one_row_each = [], corpus_pipeline.one_row_each
+    monkeypatch.setattr(corpus_pipeline, "one_row_each", lambda found, *key: moved.append(found.count()) or one_row_each(found, *key))
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(400))
+    assert sum(moved) < 40
+
+
 def test_shared_lines_leave_other_columns_alone(spark):
     shared = "This line stands in three of the documents."
     rows = [(i, f"Line {i} of its own.\n{shared}", "en", "web", 0, "stays", 77) for i in range(3)]

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from tablefit.llm import similar_documents as sd
+from tablefit.llm.common import divide
 from tablefit.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -99,3 +100,24 @@ def test_a_large_family_is_not_moved_once_for_each_block(spark, monkeypatch):
     monkeypatch.setattr(sd, "compare", lambda tiles, *how: moved.append(tiles.count()) or compare(tiles, *how))
     assert {r.component_id for r in sd.similar_groups(table).collect()} == {0}
     assert sum(moved) <= 3 * (tables["meeting-points"].count() + tables["families"].count())
+
+
+def test_texts_without_relatives_are_not_joined(spark, monkeypatch):
+    texts = [" ".join(f"w{i}-{k}" for k in range(30)) for i in range(400)]
+    table = spark.createDataFrame([*enumerate(texts), (400, texts[7] + " end")], "doc_id long, text string")
+    joined, divide = [], sd.divide
+    monkeypatch.setattr(sd, "divide", lambda *what: joined.append(divide(*what)) or joined[-1])
+    assert {r.doc_id: r.component_id for r in sd.similar_groups(table).collect()} == {**{i: i for i in range(400)}, 400: 7}
+    assert [others.count() for _, others in joined] == [2]
+
+
+def test_divide_keeps_every_match_and_few_others(spark):
+    rows = spark.range(-20_000, 20_000).withColumnRenamed("id", "key")
+    values = spark.range(-40_000, 20_000, 10)
+    rest, others = divide(rows, "key", values)
+    assert rest.where("key % 10 = 0").isEmpty()
+    assert others.where("key % 10 = 0").count() == 4_000
+    assert rest.count() + others.count() == 40_000
+    assert others.count() < 4_000 + 36_000 / 8
+    rest, others = divide(rows, "key", values.limit(0))
+    assert (rest.count(), others.count()) == (40_000, 0)

@@ -183,7 +183,9 @@ def link_groups(members: DataFrame, measure: Callable, similar: Callable) -> Dat
 
     Small groups share a call. A group of more than BLOCK documents is dealt
     into blocks twice, at random, and each block is a call of its own. That
-    connects the members of a large family of copies. Only documents outside
+    connects the members of a large family of copies. Groups deal a document
+    alike, so a family that meets in many groups gets much the same links from
+    all of them. Only documents outside
     the group's largest connected part then meet all others, block by block, so
     no task holds a large group, copies are not moved once for each block, and
     no pair that could connect two parts is left out.
@@ -195,7 +197,7 @@ def link_groups(members: DataFrame, measure: Callable, similar: Callable) -> Dat
     small = small.select(F.pmod(F.xxhash64("group"), F.lit(n_cells)).alias("cell"), F.lit(-1).alias("low"), F.lit(-1).alias("high"), *rows)
     large = members.where(F.col("group_size") > BLOCK)
     deals = large.withColumn("low", F.explode(F.array(F.lit(0), F.lit(1))))
-    deals = deals.select(F.col("group").alias("cell"), "low", dealt(blocks(F.col("group_size")), "group", "low").alias("high"), *rows)
+    deals = deals.select(F.col("group").alias("cell"), "low", dealt(blocks(F.col("group_size")), "low").alias("high"), *rows)
     links = compare(small.unionByName(deals), measure, similar)
     if large.isEmpty():
         return links
@@ -217,7 +219,8 @@ def link_groups(members: DataFrame, measure: Callable, similar: Callable) -> Dat
     tiles = placed.join(large.select(*rows), ["group", "id"]).select(
         F.col("group").alias("cell"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *rows
     )
-    return links.unionByName(compare(tiles, measure, similar))
+    # One link for each connected document says as much as all those found in blocks.
+    return parts.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(compare(tiles, measure, similar))
 
 
 def meeting_points(classes: DataFrame) -> DataFrame:

@@ -102,6 +102,18 @@ def test_a_large_family_is_not_moved_once_for_each_block(spark, monkeypatch):
     assert sum(moved) <= 3 * (tables["meeting-points"].count() + tables["families"].count())
 
 
+def test_a_family_that_meets_in_many_groups_gets_few_links(spark, monkeypatch):
+    monkeypatch.setattr(sd, "BLOCK", 16)
+    words = [f"w{i}" for i in range(200)]
+    table = spark.createDataFrame([(i, " ".join([*words, f"end{i}"])) for i in range(160)], "doc_id long, text string")
+    links, search = [], sd.components
+    monkeypatch.setattr(sd, "components", lambda found: links.append(found.distinct().count()) or search(found))
+    assert {r.component_id for r in sd.similar_groups(table).collect()} == {0}
+    in_blocks, between = links[::2], links[1::2]
+    assert max(in_blocks) <= 4 * 160
+    assert max(between) < 160
+
+
 def test_texts_without_relatives_are_not_joined(spark, monkeypatch):
     texts = [" ".join(f"w{i}-{k}" for k in range(30)) for i in range(400)]
     table = spark.createDataFrame([*enumerate(texts), (400, texts[7] + " end")], "doc_id long, text string")

missing_value_profile: find copies without moving the measurements

Symptom: To count copies of an observation once, the profile moved every value of all 27 columns, though it only asks which values are missing.
Evidence: On 0.05 GB of observations (1.5 million rows), 242 MB of shuffle were written and read, and the largest task held 75 MB.
Fix: Each value is first reduced to known, null, NaN or 'NA'. Only the key and these kinds move; missing_value_profile takes the key of the copies for this.
Effect: at 1 GB of input CPU 411 -> 230 s, shuffle 2.57 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 1518 -> 638 s, shuffle 15.56 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 405 -> 221 s, shuffle 2.58 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 from pyspark.sql.types import (
@@ -24,25 +24,39 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tablefit.operators.clean import one_per_key
 from tablefit.operators.metrics import ratio
 
 
-def missing_value_profile(df: DataFrame, rows_label: str = "rows") -> DataFrame:
+# What a value is in a profile of missing values.
+KNOWN, NULL, NAN, NA_TEXT = range(4)
+
+
+def _missing_kind(f: StructField) -> Column:
+    """``NULL``, ``NAN`` (floating columns), ``NA_TEXT`` ('NA' when trimmed, any case) or ``KNOWN``, as a small number."""
+    c = F.col(f.name)
+    kind = F.when(c.isNull(), NULL)
+    if isinstance(f.dataType, (DoubleType, FloatType)):
+        kind = kind.when(F.isnan(c), NAN)
+    if isinstance(f.dataType, StringType):
+        kind = kind.when(F.upper(F.trim(c)) == "NA", NA_TEXT)
+    return kind.otherwise(KNOWN).cast("tinyint")
+
+
+def missing_value_profile(df: DataFrame, rows_label: str = "rows", key: str | None = None) -> DataFrame:
     """Per column: nulls, NaNs (floating columns), 'NA' texts (trimmed, any case) and
-    their share of the rows, from one aggregate over ``df``."""
+    their share of the rows, from one aggregate over ``df``.
+
+    With ``key``, copies of a row, which are equal in ``key``, count once. To
+    find them, only the key and the kinds of missing values are moved.
+    """
+    kinds = F.array(*[_missing_kind(f) for f in df.schema.fields]).alias("_kinds")
+    marked = df.select(kinds) if key is None else one_per_key(df.select(key, kinds), key)
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            aggs.append(F.count_if(F.isnan(c)).alias(f"x{i}"))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(f"x{i}"))
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.count_if(F.upper(F.trim(c)) == "NA").alias(f"t{i}"))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(f"t{i}"))
-    agg = df.agg(*aggs)
+    for i in range(len(df.columns)):
+        for name, kind in (("n", NULL), ("x", NAN), ("t", NA_TEXT)):
+            aggs.append(F.count_if(F.col("_kinds")[i] == kind).alias(f"{name}{i}"))
+    agg = marked.agg(*aggs)
     rows = F.array(
         *[
             F.struct(

@@ -606,7 +606,7 @@ def weather_latest_observations(spark: SparkSession, tables: str) -> DataFrame:
 
 def weather_missing_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Nulls, NaNs and 'NA' texts per column over distinct observations."""
-    return profile.missing_value_profile(one_per_key(weather(spark, tables), "obs_id"))
+    return profile.missing_value_profile(weather(spark, tables), key="obs_id")
 
 
 def leak_scan(raw: DataFrame) -> DataFrame:

@@ -145,6 +145,21 @@ def test_missing_value_profile_counts_kinds(spark):
     assert got == {"d": (1, 1, 0, 3), "s": (1, 0, 1, 3), "i": (1, 0, 0, 3)}
 
 
+def test_missing_value_profile_counts_copies_once(spark):
+    nan = float("nan")
+    rows = [(1, nan, "NA"), (1, nan, "NA"), (2, 0.5, None), (None, None, "na "), (None, None, "na "), (3, 1.0, "")]
+    df = spark.createDataFrame(rows, "id int, d double, s string").repartition(3)
+    got = [tuple(r) for r in profile.missing_value_profile(df, key="id").collect()]
+    assert got == [("id", 1, 0, 0, 4, 0.25), ("d", 1, 1, 0, 4, 0.5), ("s", 1, 0, 2, 4, 0.75)]
+    none = [tuple(r) for r in profile.missing_value_profile(df.limit(0), key="id").collect()]
+    assert none == [(c, 0, 0, 0, 0, None) for c in ("id", "d", "s")]
+
+
+def test_missing_values_of_observations_move_no_measurements(spark, tables):
+    plan = weather_plan.weather_missing_profile(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "first(_kinds" in plan and "first(humidity_9am" not in plan
+
+
 def test_make_vectors_dense_and_sparse_agree(spark):
     rows = [
         (1, 4, None, [1.0, 0.0, 0.0, 2.5]),

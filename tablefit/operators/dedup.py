weather_next_day_labels, weather_gap_fill: latest deliveries move once, not with a second copy of their order

Symptom: Each row that competes to be the latest delivery carried loaded_at and obs_id twice, once in the row and once to compare it. These are the columns that compress worst.
Evidence: On 0.05 GB of observations, weather_next_day_labels wrote and read 71 MB of shuffle; weather_gap_fill wrote 137 MB and read 275 MB.
Fix: latest_per_key takes the greatest row as a struct that begins with the order columns, instead of max_by with a struct of its own for the order. Map columns, which cannot be compared, are no longer accepted.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 389 -> 292 s, shuffle 2.34 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.21 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 1458 -> 861 s, shuffle 14.27 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.29 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 366 -> 264 s, shuffle 1.96 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.21 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row whose ``order`` columns are greatest (compared in order).
 
-    Implemented as a grouped ``max_by``, which Spark aggregates partially in
-    each task before the shuffle: a key delivered many times sends one
-    candidate per task, so hot keys do not pile up in one task. Column order
-    of ``df`` is kept.
+    Implemented as a grouped ``max`` of each row as a struct that begins with
+    ``order``, which Spark aggregates partially in each task before the
+    shuffle: a key delivered many times sends one candidate per task, so hot
+    keys do not pile up in one task. Rows that are equal in ``order`` are
+    compared by their other columns, so the result does not depend on the
+    order of arrival; a map, which has no order, cannot be among them. Column
+    order of ``df`` is kept.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
-    out = df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*")
+    first = [c for c in dict.fromkeys(order) if c not in keys]
+    rest = [c for c in df.columns if c not in keys and c not in first]
+    out = df.groupBy(*keys).agg(F.max(F.struct(*first, *rest)).alias("_best")).select(*keys, "_best.*")
     return out.select(*df.columns)

@@ -77,6 +77,15 @@ def test_latest_per_key_keeps_the_latest_delivery(spark):
     assert sorted(tuple(r) for r in again.collect()) == got
 
 
+def test_latest_per_key_does_not_depend_on_arrival(spark):
+    rows = [(1, None, 9, "late id"), (1, 5, 2, "b"), (1, 5, 2, "a"), (1, 5, 2, None), (None, None, None, "x"), (None, None, None, None)]
+    for arrival in (rows, rows[::-1]):
+        df = spark.createDataFrame(arrival, "v_key int, loaded int, obs int, v string").coalesce(1)
+        out = latest_per_key(df.select("v", "v_key", "obs", "loaded"), ["v_key"], ["loaded", "obs"])
+        assert out.columns == ["v", "v_key", "obs", "loaded"]
+        assert {tuple(r) for r in out.collect()} == {("b", 1, 2, 5), ("x", None, None, None)}
+
+
 def test_leak_scan_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = [(rnd.choice([0, 1]), float(rnd.randint(0, 12)), float(rnd.randint(0, 3))) for _ in range(150)]
